@@ -91,6 +91,16 @@ class Store:
             return empty_table(self.spark, name)
         return self.spark.read.schema(schema).parquet(path)
 
+    def read_curated_years(self, years: list[int]) -> DataFrame:
+        """Curated rows of the given trading years only; the filter prunes partitions."""
+        if not self._has_files(self.path("curated_bars")):
+            return empty_table(self.spark, "curated_bars")
+        schema = SCHEMAS["curated_bars"]
+        fields = list(schema.fields) + [T.StructField("trading_year", T.IntegerType())]
+        path = self.path("curated_bars")
+        df = self.spark.read.schema(T.StructType(fields)).option("basePath", path).parquet(path)
+        return df.where(F.col("trading_year").isin(years)).select(*schema.fieldNames())
+
     def has(self, name: str) -> bool:
         if name in PARTITIONED:
             return self._has_files(self.path(name))
