@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from barsmith.plans.load import RunParams, RunStopped, run_load
 from barsmith.session import new_work_dir
 from barsmith.sources.store import Store
-from barsmith.sources.tables import SYM
 
 # The daily run these jobs perform: run id, as-of day and clock.
 DAILY_RUN = RunParams(
@@ -77,7 +76,3 @@ def resume_stopped_run(spark: SparkSession, base: str, stop_after: str = "curate
     except RunStopped:
         pass
     return run_load(spark, store, base, DAILY_RUN).symbols.select(*REPLAY_COLUMNS)
-
-
-def run_outcome_keys() -> list[str]:
-    return list(SYM)

@@ -132,7 +132,7 @@ WITH d AS (
   FROM d2
 ), q AS (
   SELECT landing_id, dte,
-         len(list_filter(ms, x -> x IS NULL OR NOT (
+         len(list_filter(ms, lambda x: x IS NULL OR NOT (
              regexp_full_match(x, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*')
              OR regexp_full_match(lower(x), '\s*[+-]?(nan|inf|infinity)\s*')))) AS nbad
   FROM p
