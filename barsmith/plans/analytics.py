@@ -99,4 +99,16 @@ def watchlist_report(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-__all__ = [name for name in dir() if not name.startswith("_") and name not in ("DataFrame", "SparkSession", "F", "ind", "read_table", "active_rows", "annotations")]
+
+def rolling_beta(spark: SparkSession, base: str) -> DataFrame:
+    """Rolling 60-return beta of every symbol against the market proxy."""
+    from barsmith.operators.cross_section import rolling_beta as op
+
+    return op(_curated(spark, base))
+
+
+def return_correlations(spark: SparkSession, base: str) -> DataFrame:
+    """Pairwise daily-return correlation of active symbols over common dates."""
+    from barsmith.operators.cross_section import return_correlations as op
+
+    return op(_curated(spark, base), active_rows(read_table(spark, base, "watchlist")))

@@ -118,6 +118,23 @@ class Store:
         commit.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
         return self.spark.read.schema(SCHEMAS[name]).parquet(path)
 
+    def write_extra(self, name: str, df: DataFrame, tag: int | str = "") -> DataFrame:
+        """Write a new committed version of a table outside the standard set (its own schema)."""
+        version, _ = self._latest(name)
+        path = f"{self.path(name)}/v{version + 1:06d}-{tag}-{uuid.uuid4().hex[:6]}"
+        df.write.mode("errorifexists").parquet(path)
+        commit = self.spark.createDataFrame(
+            [(name, version + 1, path, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], _COMMIT_SCHEMA
+        )
+        commit.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def read_extra(self, name: str, schema: T.StructType) -> DataFrame:
+        _, path = self._latest(name)
+        if path is None:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(path)
+
     def append_raw(self, rows: DataFrame) -> None:
         """Append raw rows; each run's rows land in its own ``run_id`` partition."""
         rows.select(*SCHEMAS["raw_bars"].fieldNames()).write.mode("append").partitionBy("run_id").parquet(
