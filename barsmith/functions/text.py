@@ -27,9 +27,9 @@ SOURCE_LABEL = "eod_download"
 
 _EDGE_SPACE = r"^\s+|\s+$"
 _DATE_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
-_DECIMAL_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
-_INF_TEXT = r"(?i)^\s*[+-]?(inf|infinity)\s*$"
-_NAN_TEXT = r"(?i)^\s*[+-]?nan\s*$"
+# A decimal number with optional sign, fraction and exponent, or nan/inf/infinity in any
+# case, with surrounding white space allowed.
+_MEASURE_TEXT = r"^\s*[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:nan|inf|infinity))\s*$"
 
 
 def col(c: Column | str) -> Column:
@@ -53,7 +53,8 @@ def url_symbol(symbol: Column | str) -> Column:
 
 def without_cr(line: Column | str) -> Column:
     """A line less one trailing carriage return."""
-    return F.regexp_replace(col(line), "\r$", "")
+    c = col(line)
+    return F.when(c.endswith("\r"), c.substr(F.lit(1), F.length(c) - 1)).otherwise(c)
 
 
 def parse_date_text(text: Column | str) -> Column:
@@ -65,11 +66,9 @@ def parse_date_text(text: Column | str) -> Column:
 def parse_measure_text(text: Column | str) -> Column:
     """A decimal number (sign, fraction, exponent, edge spaces allowed) or nan/inf; else null."""
     t = col(text)
-    stripped = strip_space(t)
-    return (
-        F.when(t.rlike(_NAN_TEXT), F.lit(float("nan")))
-        .when(t.rlike(_INF_TEXT) | t.rlike(_DECIMAL_TEXT), stripped.try_cast("double"))
-    )
+    # the cast trims white space and reads nan/inf itself; a signed nan is the one
+    # accepted spelling it rejects
+    return F.when(t.rlike(_MEASURE_TEXT), F.coalesce(t.try_cast("double"), F.lit(float("nan"))))
 
 
 def row_hash(provider: Column | str, symbol: Column | str, *fields: Column | str) -> Column:

@@ -74,9 +74,10 @@ def symbol_lines(symbols: DataFrame, landings: DataFrame, lines: DataFrame) -> t
     cur_ids = files.where(F.col("landing_id").isNotNull()).select("landing_id").distinct()
     cur_lines = lines.join(cur_ids, "landing_id", "left_semi")
     cur_landings = landings.join(cur_ids, "landing_id", "left_semi")
-    verdict = validate_landings(cur_landings, cur_lines).drop("file_name")
+    # parsed once, checkpointed to the shared folder: verdicts and per-symbol rows both read it
+    parsed = parse_lines(cur_lines).checkpoint()
+    verdict = validate_landings(cur_landings, cur_lines, parsed).drop("file_name")
     files = files.join(verdict, "landing_id", "left")
-    parsed = parse_lines(cur_lines)
     per_symbol = files.where(F.col("landing_id").isNotNull()).select(*SYM, "landing_id", "date_from", "date_to").join(
         parsed, "landing_id"
     )

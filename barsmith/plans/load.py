@@ -18,6 +18,8 @@ folder, so a lost executor recomputes at most one step.
 from __future__ import annotations
 
 import datetime as dt
+import logging
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +32,8 @@ from barsmith.sources.tables import KEY, SCHEMAS, SYM, read_table
 
 STEPS = ("open_logs", "raw", "staging", "curated", "marks", "close_logs")
 
+log = logging.getLogger(__name__)
+
 
 class NoActiveSymbols(ValueError):
     """Raised before anything is written when the watchlist has no active symbol."""
@@ -64,7 +68,11 @@ def _ts(now: dt.datetime):
     return F.lit(now.replace(tzinfo=None) if now.tzinfo is None else now.astimezone(dt.timezone.utc).replace(tzinfo=None)).cast("timestamp")
 
 
-def _halt(step: str, halt_after: str | None) -> None:
+def _halt(step: str, halt_after: str | None, started: list[float] | None = None) -> None:
+    if started is not None:
+        now = time.time()
+        log.info("step %s done in %.2fs", step, now - started[0])
+        started[0] = now
     if halt_after == step:
         raise RunStopped(f"stopped after {step}")
 
@@ -83,6 +91,7 @@ def run_load(
     stops, for recovery drills.
     """
     R, now = params.run_id, _ts(params.now)
+    clock = [time.time()]
     watchlist = store.read("watchlist")
     active = L.active_symbols(watchlist)
     if active.limit(1).count() == 0:
@@ -107,6 +116,7 @@ def run_load(
             .select(*SYM, F.coalesce("o_from", "date_from").alias("date_from"), F.coalesce("o_to", "date_to").alias("date_to"))
         )
     todo = todo.checkpoint()
+    _halt("windows", None, clock)
 
     # 1. opening log rows
     if not prior:
@@ -122,20 +132,22 @@ def run_load(
         F.lit(None).cast("timestamp").alias("ended_at"),
     )
     store.replace("run_symbol_log", sym_log.unionByName(new_rows))
-    _halt("open_logs", halt_after)
+    _halt("open_logs", halt_after, clock)
 
     # 2. validate files and pick rows
     landings = read_table(spark, landing_base, "quote_landings")
     lines = read_table(spark, landing_base, "quote_lines")
     files, per_symbol = L.symbol_lines(todo, landings, lines)
+    files = files.checkpoint()
     kept = L.kept_rows(per_symbol).checkpoint()
     outcomes = L.symbol_outcomes(files, per_symbol, kept).checkpoint()
+    _halt("validate", None, clock)
 
     lands_raw = outcomes.where(F.col("error_stage").isNull() | (F.col("error_stage") == "bad_price")).select(*SYM)
     fresh = L.raw_rows(kept.join(lands_raw, SYM, "left_semi"), R, params.now.replace(tzinfo=None))
     have = store.read("raw_bars").where(F.col("run_id") == R).select(*KEY)
     store.append_raw(fresh.join(have, KEY, "left_anti"))
-    _halt("raw", halt_after)
+    _halt("raw", halt_after, clock)
 
     # 3. staging: rebuilt for every symbol that reached it
     raw_r = store.read("raw_bars").where(F.col("run_id") == R)
@@ -145,7 +157,7 @@ def run_load(
     rebuilt = outcomes.where(F.col("error_stage").isNull() | F.col("error_stage").isin("bad_price", "no_rows")).select(*SYM)
     old_stg = store.read("staging_bars").join(rebuilt, SYM, "left_anti")
     store.replace("staging_bars", old_stg.unionByName(staged.select(*SCHEMAS["staging_bars"].fieldNames())))
-    _halt("staging", halt_after)
+    _halt("staging", halt_after, clock)
 
     # 4. curated: merge only the trading years present in staging
     years = [r[0] for r in staged.select(F.year("trading_date")).distinct().collect()]
@@ -159,7 +171,7 @@ def run_load(
         merged = spark.read.schema(merged_df.schema).parquet(work)
         store.overwrite_curated_years(merged.drop("action"))
         counts = L.merge_counts(merged)
-    _halt("curated", halt_after)
+    _halt("curated", halt_after, clock)
 
     # 5. watermarks
     cur_max = (
@@ -181,7 +193,7 @@ def run_load(
         F.when(success, "success").when(touched, "failed").otherwise(F.col("status")).alias("status"),
     )
     store.replace("load_marks", new_marks)
-    _halt("marks", halt_after)
+    _halt("marks", halt_after, clock)
 
     # 6. closing log rows
     fin = (
@@ -233,7 +245,7 @@ def run_load(
         F.when(mine_run, bad_n).otherwise(F.col("symbols_failed")).alias("symbols_failed"),
     )
     store.replace("run_log", rl)
-    _halt("close_logs", halt_after)
+    _halt("close_logs", halt_after, clock)
 
     result = symbol_results(store.read("run_symbol_log"), active, R)
     return LoadResult(symbols=result, merged=merged, store=store)

@@ -75,9 +75,12 @@ def payload_heads(lines: DataFrame) -> DataFrame:
     return per.select("landing_id", has_marker.alias("has_html"))
 
 
-def validate_landings(landings: DataFrame, lines: DataFrame) -> DataFrame:
-    """One verdict row per landing: tmp name, payload, exact header and bad-line counts."""
-    parsed = parse_lines(lines)
+def validate_landings(landings: DataFrame, lines: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
+    """One verdict row per landing: tmp name, payload, exact header and bad-line counts.
+
+    ``parsed`` may pass ``parse_lines(lines)`` already computed by the caller.
+    """
+    parsed = parse_lines(lines) if parsed is None else parsed
     counts = parsed.groupBy("landing_id").agg(
         F.count(F.lit(1)).alias("data_lines"),
         F.count_if(F.col("trading_date").isNull()).alias("bad_date_lines"),

@@ -20,7 +20,7 @@ def duck_result(folder: str, sql: str) -> pd.DataFrame:
 
 
 def _cell(v):
-    if v is None or v is pd.NA:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
