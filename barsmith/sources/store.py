@@ -157,9 +157,13 @@ class Store:
 
     # ---- bootstrap
     def import_folder(self, base: str, names: tuple[str, ...]) -> None:
-        """Load a flat export (``<base>/<name>.parquet``) into this store's layout."""
+        """Load a flat export (``<base>/<name>.parquet``) into this store's layout.
+
+        Rows sharing a table's key are promised to be identical copies, so exact
+        duplicates are dropped on the way in; keyed upserts then see one row per key.
+        """
         for name in names:
-            df = read_table(self.spark, base, name)
+            df = read_table(self.spark, base, name).dropDuplicates()
             if name == "raw_bars":
                 self.append_raw(df)
             elif name == "curated_bars":
