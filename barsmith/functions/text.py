@@ -60,7 +60,7 @@ def without_cr(line: Column | str) -> Column:
 def parse_date_text(text: Column | str) -> Column:
     """Four-digit year, one- or two-digit month and day, a real calendar date; else null."""
     t = col(text)
-    return F.when(t.rlike(_DATE_TEXT), F.try_to_date(t, "yyyy-M-d"))
+    return F.when(t.rlike(_DATE_TEXT) & ~t.startswith("0000"), F.try_to_date(t, "yyyy-M-d"))
 
 
 def parse_measure_text(text: Column | str) -> Column:

@@ -149,7 +149,7 @@ WITH d AS (
   FROM quote_lines WHERE line_no = 1
 ), hd AS (
   SELECT landing_id,
-         lower(decode(CAST(substr(encode(string_agg(line, chr(10) ORDER BY line_no)), 1, 300) AS BLOB))) AS head
+         lower(left(string_agg(left(line, 300), chr(10) ORDER BY line_no), 300)) AS head
   FROM quote_lines WHERE line_no <= 300 GROUP BY landing_id
 )
 SELECT l.landing_id, l.file_name, ends_with(l.file_name, '.tmp') AS is_tmp,
@@ -162,3 +162,113 @@ SELECT l.landing_id, l.file_name, ends_with(l.file_name, '.tmp') AS is_tmp,
 FROM quote_landings l
 LEFT JOIN hd USING (landing_id) LEFT JOIN h USING (landing_id) LEFT JOIN c USING (landing_id)
 """
+
+
+_MEASURE_SQL = (
+    "CASE WHEN regexp_full_match(lower({x}), '\\s*[+-]?nan\\s*') THEN CAST('nan' AS DOUBLE) "
+    "WHEN regexp_full_match(lower({x}), '\\s*[+-]?(([0-9]+(\\.[0-9]*)?|\\.[0-9]+)(e[+-]?[0-9]+)?|inf|infinity)\\s*') "
+    "THEN TRY_CAST({x} AS DOUBLE) END"
+)
+
+# Data lines of every landing, parsed (DuckDB); shared by the landed-file reference queries.
+PARSED_LINES_CTE = """
+WITH _d AS (
+  SELECT landing_id, file_name, line_no, regexp_replace(line, '\\r$', '') AS text
+  FROM quote_lines WHERE line_no >= 2
+), _f AS (
+  SELECT landing_id, file_name, line_no, text, string_split(text, ',') AS f FROM _d WHERE text <> ''
+), parsed AS (
+  SELECT landing_id, file_name, line_no, text,
+         f[1] AS date_text, f[2] AS open_text, f[3] AS high_text, f[4] AS low_text, f[5] AS close_text, f[6] AS volume_text,
+         CASE WHEN regexp_full_match(f[1], '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}') AND NOT starts_with(f[1], '0000')
+              THEN CAST(try_strptime(f[1], '%Y-%m-%d') AS DATE) END AS trading_date,
+         """ + ",\n         ".join(_MEASURE_SQL.format(x=f"f[{i + 2}]") + f" AS {m}" for i, m in enumerate(MEASURES)) + """
+  FROM _f
+)
+"""
+
+PARSE_LANDED_FILES_SQL = PARSED_LINES_CTE + """
+SELECT landing_id, file_name, line_no, date_text, open_text, high_text, low_text, close_text, volume_text,
+       trading_date, open, high, low, close, volume
+FROM parsed
+"""
+
+# Landings that pass the payload and header checks and are not '.tmp' leftovers (DuckDB).
+USABLE_CTE = """
+, _head AS (
+  SELECT landing_id,
+         lower(string_agg(left(line, 300), chr(10) ORDER BY line_no)) AS head,
+         bool_or(line_no = 1 AND regexp_replace(line, '\\r$', '') = 'Date,Open,High,Low,Close,Volume') AS header_ok
+  FROM quote_lines WHERE line_no <= 300 GROUP BY landing_id
+), usable AS (
+  SELECT l.* FROM quote_landings l JOIN _head h USING (landing_id)
+  WHERE NOT ends_with(l.file_name, '.tmp') AND l.byte_length > 0 AND h.header_ok
+    AND NOT contains(left(h.head, 300), '<html') AND NOT contains(left(h.head, 300), '<!doctype html')
+), dated AS (
+  SELECT u.landing_id, u.provider, u.file_name, u.landed_at, p.trading_date, arg_min(p.text, p.line_no) AS line
+  FROM usable u JOIN parsed p USING (landing_id)
+  WHERE p.trading_date IS NOT NULL
+  GROUP BY u.landing_id, u.provider, u.file_name, u.landed_at, p.trading_date
+)
+"""
+
+VERSION_HISTORY_SQL = PARSED_LINES_CTE + USABLE_CTE + """
+, ch AS (
+  SELECT *, LAG(line) OVER (PARTITION BY provider, file_name, trading_date ORDER BY landed_at, landing_id) AS prev
+  FROM dated
+)
+SELECT provider, file_name, trading_date,
+       CAST(ROW_NUMBER() OVER (PARTITION BY provider, file_name, trading_date ORDER BY landed_at, landing_id) AS INTEGER) AS version_no,
+       landing_id, landed_at, line
+FROM ch WHERE prev IS NULL OR prev <> line
+"""
+
+LANDING_LATENCY_SQL = PARSED_LINES_CTE + USABLE_CTE + """
+, st AS (SELECT provider, file_name, CAST(MIN(landed_at) AS DATE) AS start FROM dated GROUP BY 1, 2),
+fs AS (
+  SELECT provider, file_name, trading_date, MIN(landed_at) AS first_seen_at,
+         arg_min(landing_id, (landed_at, landing_id)) AS first_landing_id
+  FROM dated GROUP BY 1, 2, 3
+)
+SELECT fs.provider, fs.file_name, fs.trading_date, fs.first_seen_at, fs.first_landing_id,
+       CAST(CAST(fs.first_seen_at AS DATE) - fs.trading_date AS INTEGER) AS latency_days
+FROM fs JOIN st USING (provider, file_name) WHERE fs.trading_date > st.start
+"""
+
+_CURRENT_CTE = """
+, act AS (
+  SELECT DISTINCT provider, provider_symbol,
+         replace(lower(regexp_replace(provider_symbol, '^\\s+|\\s+$', '', 'g')), '.', '_') || '_d.csv' AS file_name
+  FROM watchlist WHERE is_active
+), cur AS (
+  SELECT provider, file_name, arg_max(landing_id, (landed_at, landing_id)) AS landing_id
+  FROM quote_landings GROUP BY provider, file_name
+), sym AS (SELECT a.provider, a.provider_symbol, c.landing_id FROM act a JOIN cur c USING (provider, file_name))
+"""
+
+ROW_HASHES_SQL = PARSED_LINES_CTE + _CURRENT_CTE + """
+SELECT s.provider, s.provider_symbol, s.landing_id, p.line_no, p.trading_date,
+       sha256(concat_ws('|', s.provider, s.provider_symbol, p.date_text, p.open_text, p.high_text, p.low_text,
+                        p.close_text, p.volume_text)) AS row_hash
+FROM sym s JOIN parsed p USING (landing_id)
+WHERE p.trading_date IS NOT NULL AND p.volume_text IS NOT NULL AND p.close_text IS NOT NULL
+  AND p.low_text IS NOT NULL AND p.high_text IS NOT NULL AND p.open_text IS NOT NULL
+"""
+
+FUTURE_DATED_ROWS_SQL = PARSED_LINES_CTE + _CURRENT_CTE + """
+SELECT s.provider, s.provider_symbol, s.landing_id, p.line_no, p.trading_date
+FROM sym s JOIN parsed p USING (landing_id) WHERE p.trading_date > DATE '2026-12-31'
+"""
+
+DUPLICATE_LANDINGS_SQL = """
+WITH c AS (
+  SELECT l.landing_id, l.provider, l.file_name, l.byte_length, l.landed_at,
+         coalesce((SELECT string_agg(line_no || ':' || md5(line), '|' ORDER BY line_no) FROM quote_lines q
+                   WHERE q.landing_id = l.landing_id), '') AS content
+  FROM quote_landings l
+), r AS (
+  SELECT *, arg_min(landing_id, (landed_at, landing_id)) OVER (PARTITION BY provider, file_name, byte_length, content) AS original_id
+  FROM c
+)
+SELECT landing_id, provider, file_name, original_id FROM r WHERE landing_id <> original_id
+"""
