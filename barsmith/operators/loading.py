@@ -247,3 +247,99 @@ def run_status(success: Column, failed: Column) -> Column:
 
 def active_symbols(watchlist: DataFrame) -> DataFrame:
     return active_rows(watchlist).select(*SYM).distinct()
+
+
+def _incremental_run_sql() -> str:
+    from barsmith.sources.landings import PARSED_LINES_CTE
+
+    return PARSED_LINES_CTE + """
+, act AS (
+  SELECT DISTINCT provider, provider_symbol,
+         replace(lower(regexp_replace(provider_symbol, '^\\s+|\\s+$', '', 'g')), '.', '_') || '_d.csv' AS file_name
+  FROM watchlist WHERE is_active
+), win AS (
+  SELECT a.*, coalesce(CAST(m.last_success_date - INTERVAL 10 DAY AS DATE), DATE '1900-01-01') AS date_from,
+         DATE '2026-12-31' AS date_to
+  FROM act a LEFT JOIN load_marks m USING (provider, provider_symbol)
+), cur AS (
+  SELECT provider, file_name, arg_max(landing_id, (landed_at, landing_id)) AS landing_id,
+         arg_max(byte_length, (landed_at, landing_id)) AS byte_length
+  FROM quote_landings GROUP BY provider, file_name
+), head AS (
+  SELECT landing_id,
+         lower(left(string_agg(left(line, 300), chr(10) ORDER BY line_no), 300)) AS head,
+         bool_or(line_no = 1 AND regexp_replace(line, '\\r$', '') = 'Date,Open,High,Low,Close,Volume') AS header_ok
+  FROM quote_lines WHERE line_no <= 300 GROUP BY landing_id
+), sym AS (
+  SELECT w.*, c.landing_id,
+         c.byte_length > 0 AND NOT coalesce(contains(h.head, '<html') OR contains(h.head, '<!doctype html'), false) AS payload_ok,
+         coalesce(h.header_ok, false) AS header_ok
+  FROM win w LEFT JOIN cur c USING (provider, file_name) LEFT JOIN head h ON h.landing_id = c.landing_id
+), lines AS (
+  SELECT s.provider, s.provider_symbol, p.*,
+         p.trading_date BETWEEN s.date_from AND s.date_to AS in_win
+  FROM sym s JOIN parsed p ON p.landing_id = s.landing_id
+), stats AS (
+  SELECT provider, provider_symbol,
+         COUNT(*) FILTER (WHERE trading_date IS NULL) AS bad_dates,
+         COUNT(*) FILTER (WHERE in_win AND (open IS NULL OR high IS NULL OR low IS NULL OR close IS NULL OR volume IS NULL))
+           AS bad_measures
+  FROM lines GROUP BY 1, 2
+), valid AS (
+  SELECT * FROM lines
+  WHERE in_win AND open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL AND close IS NOT NULL AND volume IS NOT NULL
+    AND NOT (isnan(open) OR isnan(high) OR isnan(low) OR isnan(close) OR isnan(volume)) AND high >= low AND volume >= 0
+), kept AS (
+  SELECT provider, provider_symbol, trading_date,
+         arg_min(sha256(concat_ws('|', provider, provider_symbol, date_text, open_text, high_text, low_text, close_text,
+                                  volume_text)), line_no) AS row_hash,
+         arg_min(least(open, high, low, close), line_no) AS min_price
+  FROM valid GROUP BY 1, 2, 3
+), kstats AS (
+  SELECT provider, provider_symbol, COUNT(*) AS kept, COUNT(*) FILTER (WHERE min_price <= 0) AS bad_prices
+  FROM kept GROUP BY 1, 2
+), stage AS (
+  SELECT s.provider, s.provider_symbol, s.date_from, s.date_to, coalesce(k.kept, 0) AS kept,
+         CASE WHEN s.landing_id IS NULL THEN 'no_file'
+              WHEN NOT s.payload_ok THEN 'bad_payload'
+              WHEN NOT s.header_ok THEN 'bad_header'
+              WHEN coalesce(t.bad_dates, 0) > 0 THEN 'bad_date'
+              WHEN coalesce(t.bad_measures, 0) > 0 THEN 'bad_measure'
+              WHEN coalesce(k.bad_prices, 0) > 0 THEN 'bad_price'
+              WHEN coalesce(k.kept, 0) = 0 THEN 'no_rows' END AS error_stage
+  FROM sym s LEFT JOIN stats t USING (provider, provider_symbol) LEFT JOIN kstats k USING (provider, provider_symbol)
+), merged AS (
+  SELECT k.provider, k.provider_symbol,
+         COUNT(*) FILTER (WHERE c.row_hash IS NULL) AS ins,
+         COUNT(*) FILTER (WHERE c.row_hash IS NOT NULL AND c.row_hash <> k.row_hash) AS upd,
+         COUNT(*) FILTER (WHERE c.row_hash = k.row_hash AND c.last_run_id <> '20261231T213000Z_eod_bars_prod') AS same
+  FROM kept k LEFT JOIN curated_bars c USING (provider, provider_symbol, trading_date)
+  GROUP BY 1, 2
+)
+SELECT '20261231T213000Z_eod_bars_prod' AS run_id, s.provider, s.provider_symbol,
+       CASE WHEN s.error_stage IS NULL THEN 'success' ELSE 'failed' END AS status, s.date_from, s.date_to,
+       CAST(CASE WHEN s.error_stage IS NULL OR s.error_stage = 'bad_price' THEN s.kept ELSE 0 END AS BIGINT) AS raw_count,
+       CAST(CASE WHEN s.error_stage IS NULL THEN s.kept ELSE 0 END AS BIGINT) AS stg_count,
+       CAST(CASE WHEN s.error_stage IS NULL THEN coalesce(m.ins, 0) ELSE 0 END AS BIGINT) AS ins,
+       CAST(CASE WHEN s.error_stage IS NULL THEN coalesce(m.upd, 0) ELSE 0 END AS BIGINT) AS upd,
+       CAST(CASE WHEN s.error_stage IS NULL THEN coalesce(m.same, 0) ELSE 0 END AS BIGINT) AS same,
+       s.error_stage
+FROM stage s LEFT JOIN merged m USING (provider, provider_symbol)
+"""
+
+
+# Reference SQL (DuckDB) for the daily run's per-symbol outcome.
+INCREMENTAL_RUN_SQL = _incremental_run_sql()
+
+# First load into empty state: no watermarks and no curated rows yet.
+INITIAL_BACKFILL_SQL = INCREMENTAL_RUN_SQL.replace(
+    "LEFT JOIN load_marks m", "LEFT JOIN (SELECT * FROM load_marks WHERE false) m"
+).replace("LEFT JOIN curated_bars c", "LEFT JOIN (SELECT * FROM curated_bars WHERE false) c")
+
+# A second pass of the same run: same outcome and counts of rows held, nothing merged.
+REPLAY_RUN_SQL = (
+    "SELECT provider, provider_symbol, status, error_stage, raw_count, stg_count, "
+    "CAST(0 AS BIGINT) AS ins, CAST(0 AS BIGINT) AS upd, CAST(0 AS BIGINT) AS same FROM ("
+    + INCREMENTAL_RUN_SQL
+    + ")"
+)
