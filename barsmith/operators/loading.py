@@ -331,6 +331,71 @@ FROM stage s LEFT JOIN merged m USING (provider, provider_symbol)
 # Reference SQL (DuckDB) for the daily run's per-symbol outcome.
 INCREMENTAL_RUN_SQL = _incremental_run_sql()
 
+# The shared part of the daily run's reference SQL: windows, current files, verdicts,
+# parsed lines per symbol (``lines``), kept rows and each symbol's failing check (``stage``).
+LOAD_CTES_SQL = INCREMENTAL_RUN_SQL[: INCREMENTAL_RUN_SQL.index(", merged AS (")]
+
+_FILE_ROWS_SQL = """
+, passing AS (
+  SELECT s.provider, s.provider_symbol, s.date_from FROM sym s LEFT JOIN stats t USING (provider, provider_symbol)
+  WHERE s.landing_id IS NOT NULL AND s.payload_ok AND s.header_ok AND coalesce(t.bad_dates, 0) = 0
+), frows AS (
+  SELECT l.provider, l.provider_symbol, l.trading_date,
+         arg_min(sha256(concat_ws('|', l.provider, l.provider_symbol, l.date_text, l.open_text, l.high_text, l.low_text,
+                                  l.close_text, l.volume_text)), l.line_no) AS file_hash,
+         arg_min(l.close, l.line_no) AS file_close
+  FROM lines l JOIN passing p USING (provider, provider_symbol)
+  WHERE l.open IS NOT NULL AND l.high IS NOT NULL AND l.low IS NOT NULL AND l.close IS NOT NULL AND l.volume IS NOT NULL
+    AND NOT (isnan(l.open) OR isnan(l.high) OR isnan(l.low) OR isnan(l.close) OR isnan(l.volume))
+    AND l.high >= l.low AND l.volume >= 0
+  GROUP BY 1, 2, 3
+)
+"""
+
+MISSED_CORRECTIONS_SQL = LOAD_CTES_SQL + _FILE_ROWS_SQL + """
+SELECT f.provider, f.provider_symbol, f.trading_date, c.close AS curated_close, f.file_close,
+       c.row_hash AS curated_hash, f.file_hash
+FROM frows f JOIN passing p USING (provider, provider_symbol)
+JOIN curated_bars c USING (provider, provider_symbol, trading_date)
+WHERE f.trading_date < p.date_from AND c.row_hash <> f.file_hash
+"""
+
+SOURCE_RECONCILIATION_SQL = LOAD_CTES_SQL + _FILE_ROWS_SQL + """
+, curp AS (SELECT c.* FROM curated_bars c JOIN passing p USING (provider, provider_symbol))
+, j AS (
+  SELECT coalesce(f.provider, c.provider) AS provider, coalesce(f.provider_symbol, c.provider_symbol) AS provider_symbol,
+         f.file_hash, c.row_hash, f.trading_date IS NOT NULL AS in_file, c.trading_date IS NOT NULL AS in_cur
+  FROM frows f FULL OUTER JOIN curp c USING (provider, provider_symbol, trading_date)
+)
+SELECT p.provider, p.provider_symbol,
+       COUNT(*) FILTER (WHERE j.in_file AND NOT j.in_cur) AS file_only,
+       COUNT(*) FILTER (WHERE j.in_cur AND NOT j.in_file) AS curated_only,
+       COUNT(*) FILTER (WHERE j.in_file AND j.in_cur AND j.file_hash = j.row_hash) AS same_hash,
+       COUNT(*) FILTER (WHERE j.in_file AND j.in_cur AND j.file_hash <> j.row_hash) AS diff_hash
+FROM passing p LEFT JOIN j USING (provider, provider_symbol)
+GROUP BY p.provider, p.provider_symbol
+"""
+
+REJECTED_ROWS_SQL = LOAD_CTES_SQL + """
+, reach AS (SELECT provider, provider_symbol FROM stage WHERE error_stage IS NULL OR error_stage IN ('bad_price', 'no_rows'))
+, cand AS (
+  SELECT l.*,
+         CASE WHEN isnan(l.open) OR isnan(l.high) OR isnan(l.low) OR isnan(l.close) OR isnan(l.volume) THEN 'nan_measure'
+              WHEN l.high < l.low THEN 'high_below_low'
+              WHEN l.volume < 0 THEN 'negative_volume' END AS bad
+  FROM lines l JOIN reach USING (provider, provider_symbol)
+  WHERE l.in_win AND l.open IS NOT NULL AND l.high IS NOT NULL AND l.low IS NOT NULL AND l.close IS NOT NULL
+    AND l.volume IS NOT NULL
+), firsts AS (
+  SELECT provider, provider_symbol, trading_date, MIN(line_no) AS first_line FROM cand WHERE bad IS NULL GROUP BY 1, 2, 3
+)
+SELECT provider, provider_symbol, landing_id, line_no, trading_date, bad AS reason FROM cand WHERE bad IS NOT NULL
+UNION ALL
+SELECT c.provider, c.provider_symbol, c.landing_id, c.line_no, c.trading_date, 'repeated_date' AS reason
+FROM cand c JOIN firsts f USING (provider, provider_symbol, trading_date)
+WHERE c.bad IS NULL AND c.line_no > f.first_line
+"""
+
 # First load into empty state: no watermarks and no curated rows yet.
 INITIAL_BACKFILL_SQL = INCREMENTAL_RUN_SQL.replace(
     "LEFT JOIN load_marks m", "LEFT JOIN (SELECT * FROM load_marks WHERE false) m"
