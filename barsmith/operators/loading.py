@@ -293,7 +293,9 @@ def _incremental_run_sql() -> str:
   SELECT provider, provider_symbol, trading_date,
          arg_min(sha256(concat_ws('|', provider, provider_symbol, date_text, open_text, high_text, low_text, close_text,
                                   volume_text)), line_no) AS row_hash,
-         arg_min(least(open, high, low, close), line_no) AS min_price
+         arg_min(least(open, high, low, close), line_no) AS min_price,
+         arg_min(open, line_no) AS open, arg_min(high, line_no) AS high, arg_min(low, line_no) AS low,
+         arg_min(close, line_no) AS close, arg_min(volume, line_no) AS volume
   FROM valid GROUP BY 1, 2, 3
 ), kstats AS (
   SELECT provider, provider_symbol, COUNT(*) AS kept, COUNT(*) FILTER (WHERE min_price <= 0) AS bad_prices
@@ -396,6 +398,38 @@ FROM cand c JOIN firsts f USING (provider, provider_symbol, trading_date)
 WHERE c.bad IS NULL AND c.line_no > f.first_line
 """
 
+MERGE_CURATED_SQL = LOAD_CTES_SQL + """
+, stg AS (
+  SELECT k.* FROM kept k JOIN stage s USING (provider, provider_symbol) WHERE s.error_stage IS NULL
+), curd AS (SELECT DISTINCT * FROM curated_bars),
+j AS (
+  SELECT coalesce(c.provider, g.provider) AS provider, coalesce(c.provider_symbol, g.provider_symbol) AS provider_symbol,
+         coalesce(c.trading_date, g.trading_date) AS trading_date, c.open AS c_open, c.high AS c_high, c.low AS c_low,
+         c.close AS c_close, c.volume AS c_volume, c.row_hash AS c_hash, c.first_ingested_at, c.last_ingested_at,
+         c.last_run_id, c.revision_count, c.is_revised, g.open AS s_open, g.high AS s_high, g.low AS s_low,
+         g.close AS s_close, g.volume AS s_volume, g.row_hash AS s_hash,
+         CASE WHEN c.row_hash IS NULL THEN 'insert' WHEN g.row_hash IS NULL THEN 'keep'
+              WHEN g.row_hash <> c.row_hash THEN 'revise'
+              WHEN c.last_run_id <> '20261231T213000Z_eod_bars_prod' THEN 'touch' ELSE 'keep' END AS action
+  FROM curd c FULL OUTER JOIN stg g USING (provider, provider_symbol, trading_date)
+)
+SELECT provider, provider_symbol, trading_date,
+       CASE WHEN action IN ('insert', 'revise') THEN s_open ELSE c_open END AS open,
+       CASE WHEN action IN ('insert', 'revise') THEN s_high ELSE c_high END AS high,
+       CASE WHEN action IN ('insert', 'revise') THEN s_low ELSE c_low END AS low,
+       CASE WHEN action IN ('insert', 'revise') THEN s_close ELSE c_close END AS close,
+       CASE WHEN action IN ('insert', 'revise') THEN s_volume ELSE c_volume END AS volume,
+       CASE WHEN action IN ('insert', 'revise') THEN s_hash ELSE c_hash END AS row_hash,
+       CASE WHEN action = 'insert' THEN TIMESTAMPTZ '2026-12-31 21:30:00+00' ELSE first_ingested_at END AS first_ingested_at,
+       CASE WHEN action = 'keep' THEN last_ingested_at ELSE TIMESTAMPTZ '2026-12-31 21:30:00+00' END AS last_ingested_at,
+       CASE WHEN action = 'keep' THEN last_run_id ELSE '20261231T213000Z_eod_bars_prod' END AS last_run_id,
+       CAST(CASE WHEN action = 'insert' THEN 0 WHEN action = 'revise' THEN revision_count + 1 ELSE revision_count END
+            AS BIGINT) AS revision_count,
+       CASE WHEN action = 'insert' THEN false WHEN action = 'revise' THEN true ELSE is_revised END AS is_revised,
+       action
+FROM j
+"""
+
 # First load into empty state: no watermarks and no curated rows yet.
 INITIAL_BACKFILL_SQL = INCREMENTAL_RUN_SQL.replace(
     "LEFT JOIN load_marks m", "LEFT JOIN (SELECT * FROM load_marks WHERE false) m"

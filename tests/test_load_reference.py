@@ -15,8 +15,9 @@ from helpers import assert_same_rows, duck_result
         (load_jobs.incremental_run, loading.INCREMENTAL_RUN_SQL),
         (load_jobs.initial_backfill, loading.INITIAL_BACKFILL_SQL),
         (load_jobs.replay_run, loading.REPLAY_RUN_SQL),
+        (load_jobs.merge_curated, loading.MERGE_CURATED_SQL),
     ],
-    ids=["incremental_run", "initial_backfill", "replay_run"],
+    ids=["incremental_run", "initial_backfill", "replay_run", "merge_curated"],
 )
 def test_load_outcomes(spark, data_dir, folder, job, sql):
     base = str(data_dir / folder)
