@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barsmith.functions.text import FLOOR_DATE, SOURCE_LABEL, row_hash
+from barsmith.session import materialize
 from barsmith.operators.watchlist import active_rows, current_landings, symbol_files
 from barsmith.sources.landings import MEASURES, TEXT_FIELDS, any_null, parse_lines, validate_landings
 from barsmith.sources.tables import KEY, SYM
@@ -74,8 +75,8 @@ def symbol_lines(symbols: DataFrame, landings: DataFrame, lines: DataFrame) -> t
     cur_ids = files.where(F.col("landing_id").isNotNull()).select("landing_id").distinct()
     cur_lines = lines.join(cur_ids, "landing_id", "left_semi")
     cur_landings = landings.join(cur_ids, "landing_id", "left_semi")
-    # parsed once, checkpointed to the shared folder: verdicts and per-symbol rows both read it
-    parsed = parse_lines(cur_lines).checkpoint()
+    # parsed once and written to the shared folder: verdicts and per-symbol rows both read it
+    parsed = materialize(parse_lines(cur_lines), "current-lines")
     verdict = validate_landings(cur_landings, cur_lines, parsed).drop("file_name")
     files = files.join(verdict, "landing_id", "left")
     per_symbol = files.where(F.col("landing_id").isNotNull()).select(*SYM, "landing_id", "date_from", "date_to").join(

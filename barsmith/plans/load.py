@@ -11,7 +11,7 @@ id, so a stopped run is finished by starting it again:
 * a restart takes each symbol's window from its open log row, and skips
   symbols whose log row was already finished.
 
-Intermediate results are checkpointed to the session's shared checkpoint
+Intermediate results are written once to the session's shared checkpoint
 folder, so a lost executor recomputes at most one step.
 """
 
@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from barsmith.functions.text import FLOOR_DATE
 from barsmith.operators import loading as L
+from barsmith.session import materialize
 from barsmith.sources.store import Store
 from barsmith.sources.tables import KEY, SCHEMAS, SYM, read_table
 
@@ -83,17 +84,21 @@ def run_load(
     landing_base: str,
     params: RunParams,
     halt_after: str | None = None,
+    landings: DataFrame | None = None,
+    active: DataFrame | None = None,
 ) -> LoadResult:
     """Run (or finish) the daily load ``params.run_id`` against ``store``.
 
     ``landing_base`` is the folder holding ``quote_landings`` and
     ``quote_lines``. ``halt_after`` names a step after whose write the run
-    stops, for recovery drills.
+    stops, for recovery drills. ``landings`` may restrict the downloads the
+    run can see and ``active`` the symbols it loads (both default to all
+    landings and the stored watchlist's active rows), for replays of past runs.
     """
     R, now = params.run_id, _ts(params.now)
     clock = [time.time()]
-    watchlist = store.read("watchlist")
-    active = L.active_symbols(watchlist)
+    if active is None:
+        active = L.active_symbols(store.read("watchlist"))
     if active.limit(1).count() == 0:
         raise NoActiveSymbols("no active symbols in the watchlist")
 
@@ -115,7 +120,7 @@ def run_load(
             .join(opened, SYM, "left")
             .select(*SYM, F.coalesce("o_from", "date_from").alias("date_from"), F.coalesce("o_to", "date_to").alias("date_to"))
         )
-    todo = todo.checkpoint()
+    todo = materialize(todo, f"load-{R}-windows")
     _halt("windows", None, clock)
 
     # 1. opening log rows
@@ -135,12 +140,13 @@ def run_load(
     _halt("open_logs", halt_after, clock)
 
     # 2. validate files and pick rows
-    landings = read_table(spark, landing_base, "quote_landings")
+    if landings is None:
+        landings = read_table(spark, landing_base, "quote_landings")
     lines = read_table(spark, landing_base, "quote_lines")
     files, per_symbol = L.symbol_lines(todo, landings, lines)
-    files = files.checkpoint()
-    kept = L.kept_rows(per_symbol).checkpoint()
-    outcomes = L.symbol_outcomes(files, per_symbol, kept).checkpoint()
+    files = materialize(files, f"load-{R}-files")
+    kept = materialize(L.kept_rows(per_symbol), f"load-{R}-kept")
+    outcomes = materialize(L.symbol_outcomes(files, per_symbol, kept), f"load-{R}-outcomes")
     _halt("validate", None, clock)
 
     lands_raw = outcomes.where(F.col("error_stage").isNull() | (F.col("error_stage") == "bad_price")).select(*SYM)
@@ -153,7 +159,7 @@ def run_load(
     raw_r = store.read("raw_bars").where(F.col("run_id") == R)
     ok = outcomes.where(F.col("error_stage").isNull()).select(*SYM)
     raw_counts = raw_r.join(todo.select(*SYM), SYM, "left_semi").groupBy(*SYM).agg(F.count(F.lit(1)).alias("raw_n"))
-    staged = L.staging_rows(raw_r.join(ok, SYM, "left_semi"), params.now.replace(tzinfo=None)).checkpoint()
+    staged = materialize(L.staging_rows(raw_r.join(ok, SYM, "left_semi"), params.now.replace(tzinfo=None)), f"load-{R}-staged")
     rebuilt = outcomes.where(F.col("error_stage").isNull() | F.col("error_stage").isin("bad_price", "no_rows")).select(*SYM)
     old_stg = store.read("staging_bars").join(rebuilt, SYM, "left_anti")
     store.replace("staging_bars", old_stg.unionByName(staged.select(*SCHEMAS["staging_bars"].fieldNames())))

@@ -76,3 +76,43 @@ def resume_stopped_run(spark: SparkSession, base: str, stop_after: str = "curate
     except RunStopped:
         pass
     return run_load(spark, store, base, DAILY_RUN).symbols.select(*REPLAY_COLUMNS)
+
+
+def active_at(watchlist: DataFrame, at) -> DataFrame:
+    """Watchlist rows that were active at instant ``at``: added before it and not removed by then."""
+    return (
+        watchlist.where((F.col("added_at") <= F.lit(at)) & (F.col("removed_at").isNull() | (F.col("removed_at") > F.lit(at))))
+        .select("provider", "provider_symbol")
+        .distinct()
+    )
+
+
+def replay_history(spark: SparkSession, base: str) -> DataFrame:
+    """Rebuild curated prices, watermarks and logs by re-running every logged run in order.
+
+    Each logged run is loaded again with its own run id, its start time as the
+    clock and its start date as the as-of day, seeing only the downloads that
+    had landed by its start and the watchlist rows active at that time. The
+    runs depend on each other through the watermarks, so they run one after
+    another; each run is itself a distributed job over all of its symbols.
+    Returns the rebuilt per-symbol log of every replayed run.
+    """
+    from barsmith.plans.load import NoActiveSymbols
+    from barsmith.sources.tables import read_table
+
+    store = Store(spark, new_work_dir(spark, "replay-history"))
+    watchlist = read_table(spark, base, "watchlist").dropDuplicates()
+    landings = read_table(spark, base, "quote_landings")
+    runs = read_table(spark, base, "run_log").select("run_id", "started_at").distinct().orderBy("run_id").collect()
+    for run in runs:
+        at = run["started_at"]
+        params = RunParams(run["run_id"], at.date(), at)
+        try:
+            run_load(
+                spark, store, base, params,
+                landings=landings.where(F.col("landed_at") <= F.lit(at)),
+                active=active_at(watchlist, at),
+            )
+        except NoActiveSymbols:
+            continue
+    return store.read("run_symbol_log")

@@ -40,6 +40,9 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # latest committed version per table; loaded from ``_commits`` once, then kept
+        # current by this writer (one writer per store at a time)
+        self._versions: dict[str, tuple[int, str]] | None = None
 
     # ---- paths
     def path(self, name: str) -> str:
@@ -55,17 +58,21 @@ class Store:
         return self.spark.read.schema(_COMMIT_SCHEMA).parquet(f"{self.root}/_commits")
 
     def _latest(self, name: str) -> tuple[int, str | None]:
-        commits = self._commits()
-        if commits is None:
-            return 0, None
-        row = (
-            commits.where(F.col("table_name") == name)
-            .orderBy(F.col("version").desc())
-            .select("version", "path")
-            .limit(1)
-            .collect()
+        if self._versions is None:
+            commits = self._commits()
+            self._versions = {}
+            if commits is not None:
+                rows = commits.groupBy("table_name").agg(F.max_by(F.struct("version", "path"), "version").alias("v")).collect()
+                self._versions = {r["table_name"]: (r["v"]["version"], r["v"]["path"]) for r in rows}
+        return self._versions.get(name, (0, None))
+
+    def _commit(self, name: str, version: int, path: str) -> None:
+        commit = self.spark.createDataFrame(
+            [(name, version, path, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], _COMMIT_SCHEMA
         )
-        return (row[0]["version"], row[0]["path"]) if row else (0, None)
+        commit.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
+        if self._versions is not None:
+            self._versions[name] = (version, path)
 
     def _has_files(self, path: str) -> bool:
         jvm = self.spark.sparkContext._jvm
@@ -112,10 +119,7 @@ class Store:
         version, _ = self._latest(name)
         path = f"{self.path(name)}/v{version + 1:06d}-{uuid.uuid4().hex[:6]}"
         df.select(*SCHEMAS[name].fieldNames()).write.mode("errorifexists").parquet(path)
-        commit = self.spark.createDataFrame(
-            [(name, version + 1, path, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], _COMMIT_SCHEMA
-        )
-        commit.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
+        self._commit(name, version + 1, path)
         return self.spark.read.schema(SCHEMAS[name]).parquet(path)
 
     def write_extra(self, name: str, df: DataFrame, tag: int | str = "") -> DataFrame:
@@ -123,10 +127,7 @@ class Store:
         version, _ = self._latest(name)
         path = f"{self.path(name)}/v{version + 1:06d}-{tag}-{uuid.uuid4().hex[:6]}"
         df.write.mode("errorifexists").parquet(path)
-        commit = self.spark.createDataFrame(
-            [(name, version + 1, path, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], _COMMIT_SCHEMA
-        )
-        commit.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
+        self._commit(name, version + 1, path)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def read_extra(self, name: str, schema: T.StructType) -> DataFrame:
