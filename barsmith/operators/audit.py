@@ -439,3 +439,33 @@ SELECT run_id, provider, provider_symbol, trading_date,
        arg_max(row_hash, ingested_at) AS row_hash, MAX(ingested_at) AS raw_max_ingested_at, COUNT(*) AS raw_row_count
 FROM raw_bars GROUP BY run_id, provider, provider_symbol, trading_date
 """
+
+
+def _constraint_audit_sql() -> str:
+    parts = []
+    for name, key in UNIQUE_KEYS.items():
+        nullable = NULLABLE.get(name, set())
+        filled = [c for c in SCHEMAS[name].fieldNames() if c not in nullable]
+        rules = [("not_null", " OR ".join(f"{c} IS NULL" for c in filled))]
+        if name == "curated_bars":
+            rules.append(("price_positive", " OR ".join(f"coalesce(NOT ({c} > 0) OR isnan({c}), true)" for c in ("open", "high", "low", "close"))))
+        if name in ("curated_bars", "raw_bars"):
+            rules.append(("high_ge_low", "coalesce(NOT (high >= low) OR isnan(high) OR isnan(low), true)"))
+            rules.append(("volume_ge_0", "coalesce(NOT (volume >= 0) OR isnan(volume), true)"))
+        if name == "curated_bars":
+            rules.append(("revision_ge_0", "coalesce(NOT (revision_count >= 0), true)"))
+        if name in STATUS_DOMAINS:
+            domain = ", ".join(f"'{v}'" for v in STATUS_DOMAINS[name])
+            rules.append(("status_domain", f"coalesce(status NOT IN ({domain}), true)"))
+        for rule, cond in rules:
+            parts.append(f"SELECT '{name}' AS table_name, '{rule}' AS rule, COUNT(*) FILTER (WHERE {cond}) AS violations FROM {name}")
+        keys = ", ".join(key)
+        parts.append(
+            f"SELECT '{name}' AS table_name, 'unique_key' AS rule, "
+            f"(SELECT COUNT(*) FROM {name}) - (SELECT COUNT(*) FROM (SELECT DISTINCT {keys} FROM {name})) AS violations"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+# Reference SQL (DuckDB) for the rule audit, one statement per table and rule.
+CONSTRAINT_AUDIT_SQL = _constraint_audit_sql()

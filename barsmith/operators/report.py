@@ -74,3 +74,30 @@ FROM curated_bars c
 WHERE trading_date = (SELECT MAX(trading_date) FROM curated_bars m
                       WHERE m.provider = c.provider AND m.provider_symbol = c.provider_symbol)
 """
+
+WATCHLIST_REPORT_SQL = """
+WITH r AS (
+  SELECT provider, provider_symbol, trading_date, close,
+         CASE WHEN LAG(close) OVER w IS NULL OR LAG(close) OVER w = 0 THEN NULL
+              ELSE close / LAG(close) OVER w - 1 END AS daily_return
+  FROM curated_bars WINDOW w AS (PARTITION BY provider, provider_symbol ORDER BY trading_date)
+), t AS (
+  SELECT *, AVG(close) OVER f20 AS sma_20,
+         AVG(close) OVER (PARTITION BY provider, provider_symbol ORDER BY trading_date
+                          ROWS BETWEEN 49 PRECEDING AND CURRENT ROW) AS sma_50,
+         CASE WHEN COUNT(daily_return) OVER f20 >= 20 THEN VAR_POP(daily_return) OVER f20 END AS var_20d,
+         ROW_NUMBER() OVER (PARTITION BY provider, provider_symbol ORDER BY trading_date DESC) AS rn
+  FROM r WINDOW f20 AS (PARTITION BY provider, provider_symbol ORDER BY trading_date
+                        ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)
+), x AS (
+  SELECT provider, provider_symbol, trading_date AS latest_date, close AS latest_close, daily_return, sma_20, sma_50,
+         var_20d, daily_return * 100 AS ret_pct, CASE WHEN var_20d > 0 THEN sqrt(var_20d) * 100 END AS vol_pct
+  FROM t WHERE rn = 1 AND EXISTS (SELECT 1 FROM watchlist w WHERE w.is_active AND w.provider = t.provider
+                                  AND w.provider_symbol = t.provider_symbol)
+)
+SELECT *, concat_ws(' | ', provider_symbol, strftime(latest_date, '%Y-%m-%d'),
+         coalesce(printf('%.2f', latest_close), ''), coalesce(printf('%.2f', ret_pct), ''),
+         coalesce(printf('%.2f', sma_20), ''), coalesce(printf('%.2f', sma_50), ''),
+         coalesce(printf('%.2f', vol_pct), '')) AS line
+FROM x
+"""

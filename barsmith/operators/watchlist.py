@@ -231,3 +231,13 @@ SELECT r.provider, r.provider_symbol, r.file_name,
        CASE WHEN cur.byte_length > 100 THEN 'cache' ELSE 'download' END AS action
 FROM r LEFT JOIN cur ON cur.provider = r.provider AND cur.file_name = r.file_name
 """
+
+SEED_WATCHLIST_SQL = """
+WITH p(provider) AS (VALUES ('daybar'), ('eodhub'), ('freshfeed')),
+d(provider_symbol, notes) AS (VALUES ('AAPL.US', 'seed symbol'), ('GLD.US', 'seeded default symbol'),
+  ('MSFT.US', 'seeded default symbol'), ('QQQ.US', 'seeded default symbol'), ('SLV.US', 'seeded default symbol'),
+  ('SPY.US', 'seeded default symbol'))
+SELECT p.provider, d.provider_symbol, true AS is_active, TIMESTAMPTZ '2026-12-31 21:30:00+00' AS added_at,
+       CAST(NULL AS TIMESTAMPTZ) AS removed_at, d.notes
+FROM p, d WHERE NOT EXISTS (SELECT 1 FROM watchlist w WHERE w.provider = p.provider)
+"""
