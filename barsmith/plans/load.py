@@ -180,9 +180,11 @@ def run_load(
     _halt("curated", halt_after, clock)
 
     # 5. watermarks
-    cur_max = (
-        store.read("curated_bars").join(ok, SYM, "left_semi").groupBy(*SYM).agg(F.max("trading_date").alias("cur_max"))
-    )
+    # a successful symbol staged rows, and curated never loses rows, so its newest
+    # curated date lies in a year at or after the earliest staged year: only those
+    # year partitions are read
+    recent = store.read_curated_since(min(years)) if years else store.read("curated_bars").limit(0)
+    cur_max = recent.join(ok, SYM, "left_semi").groupBy(*SYM).agg(F.max("trading_date").alias("cur_max"))
     marks = store.read("load_marks")
     upd = outcomes.select(*SYM, "error_stage").join(cur_max, SYM, "left")
     j = marks.withColumn("_m", F.lit(True)).join(upd.withColumn("_u", F.lit(True)), SYM, "full_outer")

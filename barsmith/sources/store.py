@@ -98,15 +98,26 @@ class Store:
             return empty_table(self.spark, name)
         return self.spark.read.schema(schema).parquet(path)
 
+    def _curated_with_year(self) -> DataFrame | None:
+        if not self._has_files(self.path("curated_bars")):
+            return None
+        fields = list(SCHEMAS["curated_bars"].fields) + [T.StructField("trading_year", T.IntegerType())]
+        path = self.path("curated_bars")
+        return self.spark.read.schema(T.StructType(fields)).option("basePath", path).parquet(path)
+
     def read_curated_years(self, years: list[int]) -> DataFrame:
         """Curated rows of the given trading years only; the filter prunes partitions."""
-        if not self._has_files(self.path("curated_bars")):
+        df = self._curated_with_year()
+        if df is None:
             return empty_table(self.spark, "curated_bars")
-        schema = SCHEMAS["curated_bars"]
-        fields = list(schema.fields) + [T.StructField("trading_year", T.IntegerType())]
-        path = self.path("curated_bars")
-        df = self.spark.read.schema(T.StructType(fields)).option("basePath", path).parquet(path)
-        return df.where(F.col("trading_year").isin(years)).select(*schema.fieldNames())
+        return df.where(F.col("trading_year").isin(years)).select(*SCHEMAS["curated_bars"].fieldNames())
+
+    def read_curated_since(self, year: int) -> DataFrame:
+        """Curated rows of trading years from ``year`` on; the filter prunes partitions."""
+        df = self._curated_with_year()
+        if df is None:
+            return empty_table(self.spark, "curated_bars")
+        return df.where(F.col("trading_year") >= year).select(*SCHEMAS["curated_bars"].fieldNames())
 
     def has(self, name: str) -> bool:
         if name in PARTITIONED:
