@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.functions.text import CACHE_MIN_BYTES, file_name_for
+from barsmith.session import materialize
 from barsmith.sources.tables import SCHEMAS, SYM, requests_once
 
 # Symbols seeded for a provider that has no watchlist rows at all, in order.
@@ -164,15 +165,15 @@ def file_collisions(watchlist: DataFrame) -> DataFrame:
     )
 
 
-def identity_groups(spark: SparkSession, watchlist: DataFrame, checkpoint: bool = True) -> DataFrame:
+def identity_groups(spark: SparkSession, watchlist: DataFrame) -> DataFrame:
     """Connected components of watchlist rows linked by a shared file or symbol spelling.
 
     Links are expressed through two kinds of hub keys: ``(provider, file_name)``
     and the stripped, upper-cased symbol. Labels (the least
     ``provider/provider_symbol`` text) are propagated row -> hub -> row with
     grouped minimums until no label changes; each round is two aggregations and
-    two equi-joins, never a pairwise expansion, and lineage is cut with
-    ``checkpoint`` every round.
+    two equi-joins, never a pairwise expansion, and each round's labels are
+    written to the shared folder, which cuts the lineage.
     """
     nodes = watchlist.select(*SYM).distinct().withColumn(
         "node", F.concat_ws("/", "provider", "provider_symbol")
@@ -190,7 +191,7 @@ def identity_groups(spark: SparkSession, watchlist: DataFrame, checkpoint: bool
         new = labels.join(node_min, "node", "left").select(
             "node", F.least("label", F.coalesce("nl", "label")).alias("label"), (F.col("nl") < F.col("label")).alias("_chg")
         )
-        new = new.checkpoint() if checkpoint else new.cache()
+        new = materialize(new, "identity-labels")
         changed = new.where(F.col("_chg")).limit(1).count()
         labels = new.select("node", "label")
         if changed == 0:

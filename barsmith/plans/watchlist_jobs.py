@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.operators import watchlist as WL
-from barsmith.session import new_work_dir
+from barsmith.session import materialize, new_work_dir
 from barsmith.sources.store import Store
 from barsmith.sources.tables import read_table, requests_once
 
@@ -63,7 +63,7 @@ def seed_watchlist(spark: SparkSession, base: str) -> DataFrame:
     """Seed the default symbols for providers without any watchlist row; the inserted rows."""
     store = _store(spark, base, "seed-watchlist")
     current = store.read("watchlist")
-    seeded = WL.seed_rows(spark, current, SEED_PROVIDERS, NOW).checkpoint()
+    seeded = materialize(WL.seed_rows(spark, current, SEED_PROVIDERS, NOW), "seeded-rows")
     store.replace("watchlist", current.unionByName(seeded))
     return seeded
 
