@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from barsmith.session import prepare
+
 SYM = ["provider", "provider_symbol"]
 KEY = SYM + ["trading_date"]
 
@@ -137,7 +139,12 @@ def table_path(base: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read one table of a data folder with its declared schema."""
+    """Read one table of a data folder with its declared schema.
+
+    Also pins the session settings every job relies on (UTC clock, adaptive
+    execution, dynamic partition overwrite), since all jobs start here.
+    """
+    prepare(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))
 
 
