@@ -8,6 +8,7 @@ monotone queue, so the work is linear in the number of possible ends.
 
 from __future__ import annotations
 
+import functools
 import os
 import re
 import unicodedata
@@ -76,6 +77,12 @@ class WordTokens(dict):
         return [b"".join(map(self.__getitem__, s.split(" "))) for s in SENTENCE.split(text)]
 
 
+@functools.lru_cache(maxsize=1)
+def word_tokens(vocabulary: str) -> WordTokens:
+    """One word cache for all tasks of a Python worker."""
+    return WordTokens(Tokenizer.from_str(vocabulary))
+
+
 def window_ends(ends: list[int], prices: list[int], window: int) -> list[int]:
     """Chosen window ends among the ascending positions ``ends`` of a stream that begins at 0.
 
@@ -191,7 +198,7 @@ def packed(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        words = WordTokens(Tokenizer.from_str(vocabulary.value))
+        words = word_tokens(vocabulary.value)
         packer = Packer(window, TaskContext.get().partitionId() << 33, with_ids)
         for batch in batches:
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
