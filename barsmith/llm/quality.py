@@ -55,7 +55,9 @@ class ByteNetwork:
 
     def pool(self, texts: list[bytes]) -> tuple[np.ndarray, list]:
         """Mean and maximum over the chunks of each text, and what training needs to go back."""
-        sizes = [max(1, -(-len(t) // HALF)) for t in texts]
+        # zeros before each text, so that filters at the end of one do not see the next
+        texts = [bytes(WIDTH) + t for t in texts]
+        sizes = [-(-len(t) // HALF) for t in texts]
         data = b"".join(t.ljust(n * HALF, b"\0") for t, n in zip(texts, sizes)) + bytes(WIDTH)
         data = np.frombuffer(data, dtype=np.uint8)
         best, where = self.halves(data)
