@@ -46,11 +46,6 @@ def file_name_for(symbol: Column | str) -> Column:
     return F.concat(F.translate(F.lower(strip_space(symbol)), ".", "_"), F.lit("_d.csv"))
 
 
-def url_symbol(symbol: Column | str) -> Column:
-    """Symbol as a download address expects it: stripped and lower-cased."""
-    return F.lower(strip_space(symbol))
-
-
 def without_cr(line: Column | str) -> Column:
     """A line less one trailing carriage return."""
     c = col(line)

@@ -121,22 +121,6 @@ def kept_rows(per_symbol: DataFrame) -> DataFrame:
     )
 
 
-def rejected_lines(per_symbol: DataFrame) -> DataFrame:
-    """In-window lines with parseable measures that the load drops, with the first reason."""
-    cand = per_symbol.where(F.col("trading_date").isNotNull() & in_window() & ~any_null(*MEASURES))
-    cand = cand.withColumn("reason", drop_reason())
-    invalid = cand.where(F.col("reason").isNotNull())
-    valid = cand.where(F.col("reason").isNull())
-    first = valid.groupBy(*KEY).agg(F.min("line_no").alias("first_line"))
-    repeats = (
-        valid.join(first, KEY)
-        .where(F.col("line_no") > F.col("first_line"))
-        .withColumn("reason", F.lit("repeated_date"))
-    )
-    cols = [*SYM, "landing_id", "line_no", "trading_date", "reason"]
-    return invalid.select(*cols).unionByName(repeats.select(*cols))
-
-
 def symbol_outcomes(files: DataFrame, per_symbol: DataFrame, kept: DataFrame) -> DataFrame:
     """Per symbol: its window, the first failing check (null on success) and the kept-row count."""
     line_stats = per_symbol.groupBy(*SYM).agg(

@@ -3,12 +3,15 @@
 Layout under one root folder (on shared storage):
 
 * ``raw_bars/`` partitioned by ``run_id`` and only ever appended to;
-* ``curated_bars/`` partitioned by ``trading_year``; a run replaces only the
-  years its merge touched, with a dynamic partition overwrite fed from a
-  completed per-run folder, so a crash mid-overwrite can be repeated;
+* ``curated_bars/``, one folder per merge with a partition for each trading year it
+  changed; a year's rows are those of its newest committed folder;
 * small control tables (watchlist, load marks, staging, run logs) written as
-  numbered versions ``<name>/v000001/``; a version becomes visible only when a
-  row for it is appended to ``_commits``, after its data is complete.
+  numbered versions ``<name>/v000001/``.
+
+A version becomes visible only when a row for it is appended to ``_commits``, after its
+data is complete; all years of a merge share one row. A writer that stops midway leaves
+the old version in place. Tables of a flat export are adopted where they lie: they count as
+the first version and are never written to.
 
 Nothing is deleted: superseded versions stay until an operator prunes them.
 """
@@ -17,14 +20,14 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barsmith.sources.tables import SCHEMAS, empty_table, read_table
 
-PARTITIONED = {"raw_bars": "run_id", "curated_bars": "trading_year"}
 
 _COMMIT_SCHEMA = T.StructType(
     [
@@ -32,6 +35,7 @@ _COMMIT_SCHEMA = T.StructType(
         T.StructField("version", T.LongType()),
         T.StructField("path", T.StringType()),
         T.StructField("committed_at", T.TimestampType()),
+        T.StructField("years", T.ArrayType(T.IntegerType())),
     ]
 )
 
@@ -43,6 +47,8 @@ class Store:
         # latest committed version per table; loaded from ``_commits`` once, then kept
         # current by this writer (one writer per store at a time)
         self._versions: dict[str, tuple[int, str]] | None = None
+        # curated folders in commit order, each with its years (none: an adopted flat table)
+        self._curated: list[tuple[str, list[int] | None]] = []
 
     # ---- paths
     def path(self, name: str) -> str:
@@ -57,22 +63,29 @@ class Store:
             return None
         return self.spark.read.schema(_COMMIT_SCHEMA).parquet(f"{self.root}/_commits")
 
-    def _latest(self, name: str) -> tuple[int, str | None]:
+    def _load_commits(self) -> dict[str, tuple[int, str]]:
         if self._versions is None:
             commits = self._commits()
             self._versions = {}
             if commits is not None:
-                rows = commits.groupBy("table_name").agg(F.max_by(F.struct("version", "path"), "version").alias("v")).collect()
+                newest = F.max_by(F.struct("version", "path"), "version").alias("v")
+                rows = commits.groupBy("table_name").agg(newest).collect()
                 self._versions = {r["table_name"]: (r["v"]["version"], r["v"]["path"]) for r in rows}
-        return self._versions.get(name, (0, None))
+                curated = commits.where(F.col("table_name") == "curated_bars").orderBy("version").collect()
+                self._curated = [(r["path"], r["years"]) for r in curated]
+        return self._versions
 
-    def _commit(self, name: str, version: int, path: str) -> None:
-        commit = self.spark.createDataFrame(
-            [(name, version, path, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], _COMMIT_SCHEMA
-        )
+    def _latest(self, name: str) -> tuple[int, str | None]:
+        return self._load_commits().get(name, (0, None))
+
+    def _commit(self, name: str, version: int, path: str, years: list[int] | None = None) -> None:
+        versions = self._load_commits()
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        commit = self.spark.createDataFrame([(name, version, path, now, years)], _COMMIT_SCHEMA)
         commit.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
-        if self._versions is not None:
-            self._versions[name] = (version, path)
+        versions[name] = (version, path)
+        if name == "curated_bars":
+            self._curated.append((path, years))
 
     def _has_files(self, path: str) -> bool:
         jvm = self.spark.sparkContext._jvm
@@ -83,46 +96,52 @@ class Store:
     # ---- reads
     def read(self, name: str) -> DataFrame:
         """Current contents of a table, always with its declared schema."""
-        schema = SCHEMAS[name]
-        if name in PARTITIONED:
-            part = PARTITIONED[name]
-            path = self.path(name)
-            if not self._has_files(path):
-                return empty_table(self.spark, name)
-            part_type = T.StringType() if part == "run_id" else T.IntegerType()
-            fields = [f for f in schema.fields if f.name != part] + [T.StructField(part, part_type)]
-            df = self.spark.read.schema(T.StructType(fields)).option("basePath", path).parquet(path)
-            return df.select(*[f.name for f in schema.fields])
+        if name == "curated_bars":
+            return self.read_curated_since(None)
         _, path = self._latest(name)
-        if path is None:
-            return empty_table(self.spark, name)
-        return self.spark.read.schema(schema).parquet(path)
+        kept = self.spark.read.schema(SCHEMAS[name]).parquet(path) if path else empty_table(self.spark, name)
+        if name == "raw_bars" and self._has_files(self.path(name)):
+            own = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name)).select(*SCHEMAS[name].fieldNames())
+            return kept.unionByName(own) if path else own
+        return kept
 
-    def _curated_with_year(self) -> DataFrame | None:
-        if not self._has_files(self.path("curated_bars")):
-            return None
-        fields = list(SCHEMAS["curated_bars"].fields) + [T.StructField("trading_year", T.IntegerType())]
-        path = self.path("curated_bars")
-        return self.spark.read.schema(T.StructType(fields)).option("basePath", path).parquet(path)
+    def _read_curated(self, wanted, dates: Column | None) -> DataFrame:
+        """Curated rows of the years that ``wanted`` accepts; ``dates`` says the same of a date.
+
+        Only the newest folder of each year is opened. An adopted table holds the years
+        that no merge has written yet.
+        """
+        self._load_commits()
+        newest: dict[int, str] = {}
+        flat = None
+        for path, years in self._curated:
+            if years is None:
+                flat = path
+            newest.update({y: f"{path}/trading_year={y}" for y in years or ()})
+        schema = SCHEMAS["curated_bars"]
+        paths = [path for year, path in sorted(newest.items()) if wanted(year)]
+        parts = [self.spark.read.schema(schema).parquet(*paths)] if paths else []
+        if flat:
+            rest = self.spark.read.schema(schema).parquet(flat)
+            rest = rest if dates is None else rest.where(dates)
+            parts.append(rest.where(~F.year("trading_date").isin(list(newest))) if newest else rest)
+        return reduce(DataFrame.unionByName, parts) if parts else empty_table(self.spark, "curated_bars")
 
     def read_curated_years(self, years: list[int]) -> DataFrame:
-        """Curated rows of the given trading years only; the filter prunes partitions."""
-        df = self._curated_with_year()
-        if df is None:
+        """Curated rows of the given trading years only."""
+        if not years:
             return empty_table(self.spark, "curated_bars")
-        return df.where(F.col("trading_year").isin(years)).select(*SCHEMAS["curated_bars"].fieldNames())
+        span = F.col("trading_date").between(dt.date(min(years), 1, 1), dt.date(max(years), 12, 31))
+        return self._read_curated(set(years).__contains__, span & F.year("trading_date").isin(years))
 
-    def read_curated_since(self, year: int) -> DataFrame:
-        """Curated rows of trading years from ``year`` on; the filter prunes partitions."""
-        df = self._curated_with_year()
-        if df is None:
-            return empty_table(self.spark, "curated_bars")
-        return df.where(F.col("trading_year") >= year).select(*SCHEMAS["curated_bars"].fieldNames())
+    def read_curated_since(self, year: int | None) -> DataFrame:
+        """Curated rows of trading years from ``year`` on; all of them without a year."""
+        if year is None:
+            return self._read_curated(lambda _: True, None)
+        return self._read_curated(lambda y: y >= year, F.col("trading_date") >= dt.date(year, 1, 1))
 
     def has(self, name: str) -> bool:
-        if name in PARTITIONED:
-            return self._has_files(self.path(name))
-        return self._latest(name)[1] is not None
+        return self._latest(name)[1] is not None or name == "raw_bars" and self._has_files(self.path(name))
 
     # ---- writes
     def replace(self, name: str, df: DataFrame) -> DataFrame:
@@ -141,6 +160,9 @@ class Store:
         self._commit(name, version + 1, path)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def current_path(self, name: str) -> str | None:
+        return self._latest(name)[1]
+
     def read_extra(self, name: str, schema: T.StructType) -> DataFrame:
         _, path = self._latest(name)
         if path is None:
@@ -153,35 +175,38 @@ class Store:
             self.path("raw_bars")
         )
 
-    def overwrite_curated_years(self, rows: DataFrame) -> None:
-        """Replace exactly the trading years present in ``rows`` (dynamic partition overwrite)."""
-        out = rows.select(*SCHEMAS["curated_bars"].fieldNames()).withColumn(
-            "trading_year", F.year("trading_date")
-        )
-        # no shuffle: every task writes the years it holds, sorted for tight row-group statistics
-        (
-            out.sortWithinPartitions("trading_year", "provider", "provider_symbol", "trading_date")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("trading_year")
-            .parquet(self.path("curated_bars"))
-        )
+    def write_curated_years(self, rows: DataFrame, years: list[int]) -> str:
+        """Write the new rows of ``years`` (each has some) to a folder of their own; nothing is visible yet.
+
+        Rows are dealt out by year and symbol, so a year's files follow its size, not the
+        number of tasks.
+        """
+        version, _ = self._latest("curated_bars")
+        path = f"{self.path('curated_bars')}/v{version + 1:06d}-{uuid.uuid4().hex[:6]}"
+        out = rows.select(*SCHEMAS["curated_bars"].fieldNames()).withColumn("trading_year", F.year("trading_date"))
+        out = out.where(F.col("trading_year").isin(years)).hint("rebalance", "trading_year")
+        out.sortWithinPartitions("trading_year", "provider", "provider_symbol", "trading_date").write.partitionBy(
+            "trading_year"
+        ).parquet(path)
+        return path
+
+    def publish_curated_years(self, path: str, years: list[int]) -> None:
+        """Make all years written to ``path`` current at once, by one commit row."""
+        version, _ = self._latest("curated_bars")
+        self._commit("curated_bars", version + 1, path, years)
 
     # ---- bootstrap
     def import_folder(self, base: str, names: tuple[str, ...]) -> None:
-        """Load a flat export (``<base>/<name>.parquet``) into this store's layout.
+        """Start from a flat export (``<base>/<name>.parquet``), read in place.
 
-        Rows sharing a table's key are promised to be identical copies, so exact
-        duplicates are dropped on the way in; keyed upserts then see one row per key.
+        Control tables are small and may repeat whole rows, so those are copied once without
+        the repeats; keyed upserts then see one row per key.
         """
         for name in names:
-            df = read_table(self.spark, base, name).dropDuplicates()
-            if name == "raw_bars":
-                self.append_raw(df)
-            elif name == "curated_bars":
-                self.overwrite_curated_years(df)
+            if name in ("raw_bars", "curated_bars"):
+                self._commit(name, 1, f"{base}/{name}.parquet")
             else:
-                self.replace(name, df)
+                self.replace(name, read_table(self.spark, base, name).dropDuplicates())
 
 
 def open_store(spark: SparkSession, root: str) -> Store:

@@ -124,13 +124,14 @@ def test_failures_are_isolated(spark, scratch_dir):
     assert log["status"] == "partial" and log["symbols_failed"] == 6
 
 
-def test_restart_after_stop_matches_uninterrupted_run(spark, scratch_dir):
+@pytest.mark.parametrize("step", ["open_logs", "raw", "staging", "write_curated", "curated", "marks"])
+def test_restart_after_stop_matches_uninterrupted_run(spark, scratch_dir, step):
     folder = write_landing_folder(spark, scratch_dir / "land", [(1, "aaa_us_d.csv", TS(2024, 1, 17, 20), FILE_B)])
     straight = new_store(spark, scratch_dir / "s1", ["AAA.US"])
     run_load(spark, straight, folder, RunParams("r1", dt.date(2024, 1, 17), TS(2024, 1, 17, 21)))
     stopped = new_store(spark, scratch_dir / "s2", ["AAA.US"])
     with pytest.raises(RunStopped):
-        run_load(spark, stopped, folder, RunParams("r1", dt.date(2024, 1, 17), TS(2024, 1, 17, 21)), halt_after="marks")
+        run_load(spark, stopped, folder, RunParams("r1", dt.date(2024, 1, 17), TS(2024, 1, 17, 21)), halt_after=step)
     res = run_load(spark, stopped, folder, RunParams("r1", dt.date(2024, 1, 17), TS(2024, 1, 17, 21)))
     assert counts(res)["AAA.US"][6] == "success"
 

@@ -19,9 +19,18 @@ def test_report_limits_history_per_symbol_before_the_shuffle(spark, data_dir):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
-def test_curated_year_reads_prune_partitions(spark, data_dir, scratch_dir):
+def test_curated_year_reads_open_only_their_years(spark, data_dir, scratch_dir):
     store = Store(spark, str(scratch_dir / "store"))
     store.import_folder(str(data_dir / "sf0.01"), ("curated_bars",))
-    plan = plan_text(store.read_curated_since(2026).select("provider", "provider_symbol", "trading_date"))
-    assert "PartitionFilters: [isnotnull(trading_year" in plan and ">= 2026" in plan
-    assert "ReadSchema: struct<provider:string,provider_symbol:string,trading_date:date>" in plan
+    columns = ["provider", "provider_symbol", "trading_date"]
+    adopted = plan_text(store.read_curated_since(2026).select(*columns))
+    assert "GreaterThanOrEqual(trading_date,2026-01-01)" in adopted
+    assert "ReadSchema: struct<provider:string,provider_symbol:string,trading_date:date>" in adopted
+    before = sorted(map(tuple, store.read("curated_bars").select(*columns).collect()))
+    for years in ([2025, 2026], [2026]):
+        store.publish_curated_years(store.write_curated_years(store.read_curated_years(years), years), years)
+    again = Store(spark, store.root)
+    assert sorted(map(tuple, again.read("curated_bars").select(*columns).collect())) == before
+    files = again.read_curated_years([2026]).inputFiles()
+    assert {f.split("/")[-2] for f in files if "trading_year" in f} == {"trading_year=2026"}
+    assert len({f.split("/")[-3] for f in files if "trading_year" in f}) == 1

@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 
 from barsmith.plans import stream_jobs, watchlist_jobs
+from barsmith.sources.store import Store
 from barsmith.sources.tables import SCHEMAS
 from barsmith.streaming import landing_stream as LS
 
@@ -31,6 +32,50 @@ def test_request_stream_equals_ordered_replay(spark, data_dir):
     assert a == b
 
 
+def test_request_stream_survives_a_stop_and_late_requests(spark, scratch_dir):
+    """Stop between the ledger and the watchlist; later, a request dated before the others."""
+    folder = scratch_dir / "land"
+    folder.mkdir()
+
+    def queue(name, *rows):
+        frame = pd.DataFrame(rows, columns=SCHEMAS["watchlist_requests"].fieldNames())
+        frame["requested_at"] = pd.to_datetime(frame["requested_at"]).dt.tz_localize("UTC")
+        frame.to_parquet(folder / f"watchlist_requests-{name}.parquet", index=False, coerce_timestamps="us")
+
+    def watchlist():
+        return {r["provider_symbol"]: r["added_at"] for r in store.read("watchlist").collect()}
+
+    store = Store(spark, str(scratch_dir / "store"))
+    store.replace("watchlist", spark.createDataFrame([], SCHEMAS["watchlist"]))
+    queue("a", (1, "daybar", "AAA.US", "add", "note", TS(2026, 1, 5)))
+    replace, store.replace = store.replace, lambda *_: (_ for _ in ()).throw(RuntimeError("stopped"))
+    with pytest.raises(Exception, match="stopped"):
+        LS.run_request_stream(spark, str(folder), store)
+    store.replace = replace
+    assert watchlist() == {}
+    store = Store(spark, store.root)
+    LS.run_request_stream(spark, str(folder), store)
+    assert watchlist() == {"AAA.US": TS(2026, 1, 5)}
+    queue("b", (2, "daybar", "AAA.US", "add", "note", TS(2026, 1, 2)))
+    LS.run_request_stream(spark, str(folder), store)
+    assert watchlist() == {"AAA.US": TS(2026, 1, 2)}
+
+
+def test_derived_table_is_current_after_every_batch(spark, scratch_dir):
+    folder = scratch_dir / "land"
+    folder.mkdir()
+    lines = [(n, "aaa_us_d.csv", i + 1, t) for n in (1, 2) for i, t in enumerate([HEADER, f"2024-01-02,1,2,1,1.{n},10"])]
+    spark.createDataFrame(lines, SCHEMAS["quote_lines"]).write.parquet(str(folder / "quote_lines.parquet"))
+    closes = []
+    for n in (2, 1):  # the older download arrives last
+        rows = pd.DataFrame([(n, "daybar", "aaa_us_d.csv", TS(2024, 1, 2 + n), 50)], columns=SCHEMAS["quote_landings"].fieldNames())
+        rows["landed_at"] = rows["landed_at"].dt.tz_localize("UTC")
+        rows.to_parquet(folder / f"quote_landings-{n}.parquet", index=False, coerce_timestamps="us")
+        proc = LS.run_landing_stream(spark, str(folder), str(scratch_dir / "out"), LS.curated_upsert)
+        closes.append([(r["close"], r["revision_count"]) for r in proc.derived().collect()])
+    assert closes == [[(1.2, 0)], [(1.2, 1)]]
+
+
 def test_late_arrivals_and_restart(spark, scratch_dir):
     landings = [
         (1, "daybar", "aaa_us_d.csv", TS(2024, 1, 3, 20), 100, [HEADER, "2024-01-02,1,2,1,1.5,10"]),
