@@ -74,10 +74,11 @@ def proximity_matches(docs: DataFrame, benchmark: DataFrame, window: int = 13, s
 
 
 def facing_words(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
-    """Every document with its word count and, per place where an item may lie, the words there.
+    """The document words at each place where an item may lie.
 
-    Returns ``doc_id, n_words, places``; a place is ``item, shift, skip, found``, where
-    ``found`` faces the item from its word ``skip`` on.
+    Returns ``doc_id, n_words, nth, item, shift, skip, found``, where ``found`` faces the item
+    from its word ``skip`` on. A document without such a place has one row without an item;
+    ``nth`` is null there, and otherwise counts a document's places from 0.
     """
     lists = postings(docs, materialize(rare_terms(items, docs, window), "anchors"))
     sized = items.select("item", F.size("terms").alias("n"))
@@ -92,23 +93,23 @@ def facing_words(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
     words = docs.select("doc_id", "text").join(places, "doc_id", "left")
     words = words.select("doc_id", words_of(F.col("text")).alias("words"), "places")
 
-    def cut(place: Column) -> Column:
-        shift = place["shift"]
-        length = place["n"] + F.least(F.lit(0), shift)
-        return F.struct(
-            place["item"].alias("item"),
-            shift.alias("shift"),
-            F.greatest(F.lit(0), -shift).alias("skip"),
-            F.slice("words", F.greatest(F.lit(0), shift) + 1, length).alias("found"),
-        )
-
-    return words.select("doc_id", F.size("words").alias("n_words"), F.transform("places", cut).alias("places"))
+    # one row per place, so that a text full of candidates is never held many times over
+    places = words.select("doc_id", "words", F.posexplode_outer("places").alias("nth", "p")).select("doc_id", "words", "nth", "p.*")
+    from_word = F.greatest(F.lit(0), F.col("shift")) + 1
+    return places.select(
+        "doc_id",
+        F.size("words").alias("n_words"),
+        "nth",
+        "item",
+        "shift",
+        F.greatest(F.lit(0), -F.col("shift")).alias("skip"),
+        F.slice("words", from_word, F.col("n") + F.least(F.lit(0), F.col("shift"))).alias("found"),
+    )
 
 
 def phrase_matches(places: DataFrame, items: DataFrame, window: int) -> DataFrame:
     """``doc_id, item, start, length``: each run of ``window`` item words (or a whole shorter
     item) that occurs word for word in the document, from document word ``start`` on."""
-    facing = places.select("doc_id", F.explode("places").alias("p")).select("doc_id", "p.*")
     length = F.least(F.lit(window), F.size("terms"))
     last = F.size("found") - length
     equal = F.filter(
@@ -117,7 +118,7 @@ def phrase_matches(places: DataFrame, items: DataFrame, window: int) -> DataFram
     )
     start = F.col("shift") + F.col("skip") + F.col("offset")
     return (
-        facing.join(items.select("item", "terms"), "item")
+        places.join(items.select("item", "terms"), "item")
         .where(last >= 0)
         .select("doc_id", "item", "shift", "skip", length.alias("length"), F.explode(equal).alias("offset"))
         .select("doc_id", "item", start.alias("start"), "length")
@@ -149,7 +150,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13, share
     n_hit = F.coalesce("n_hit", F.lit(0)).cast("long")
     ids = F.coalesce("ids", F.array().cast("array<string>"))
     return (
-        places.select("doc_id", F.col("n_words").cast("long").alias("n_words"))
+        places.where("coalesce(nth, 0) = 0")
+        .select("doc_id", F.col("n_words").cast("long").alias("n_words"))
         .join(hits, "doc_id", "left")
         .join(found, "doc_id", "left")
         .select(

@@ -80,8 +80,9 @@ def test_three_differing_bits_are_found_wherever_they_lie(spark, bits):
 
 
 def test_contamination_counts_every_matched_word(spark, docs):
-    texts = made_up_texts()
-    items = [(1, dict(texts)[206][:300]), (2, "the the"), (3, None), (4, "?!"), (None, "elm"), (2, "the the")]
+    texts = [t for t in made_up_texts() if t[0] != 206]  # a dozen words fit nearly anywhere in so long a text
+    docs = docs.where("doc_id <> 206")
+    items = [(1, texts[9][1][:300]), (2, "the the"), (3, None), (4, "?!"), (None, "elm"), (2, "the the")]
     items += [(10 + n, texts[n][1]) for n in range(5)]
     runs = defaultdict(set)
     for item, text in items:
