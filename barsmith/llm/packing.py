@@ -11,6 +11,7 @@ from __future__ import annotations
 import functools
 import os
 import re
+import struct
 import unicodedata
 import zlib
 from collections import deque
@@ -28,7 +29,7 @@ from barsmith.llm.common import read_table
 SENTENCE = re.compile(r"(?<=[.!?]) |\n")
 # Pieces that the vocabulary's merges apply to: contractions, letters, single digits, other signs.
 PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
-CACHED_WORDS = 300_000
+CACHED_WORDS, CACHED_PIECES = 400_000, 1_200_000  # about 250 MB for each Python worker
 BLOCK_TOKENS = 1 << 20  # a stream is packed in blocks of about this size
 SENTENCE_CUT, INNER_CUT = 4, 12  # prices in padding tokens; the end of a document is free
 INNER_STEP = 32  # inside a long sentence, every so many tokens may end a window
@@ -38,6 +39,10 @@ SCHEMA = (
 )
 
 
+def little_endian(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class WordTokens(dict):
     """Ids of words, as little-endian 32-bit numbers; each word is tokenized once.
 
@@ -47,22 +52,25 @@ class WordTokens(dict):
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
         self.tokenizer = tokenizer
+        self.merges = tokenizer.model
         self.pieces: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        return little_endian(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= CACHED_WORDS:
             self.clear()
-        if len(self.pieces) >= CACHED_WORDS:
+        if len(self.pieces) >= CACHED_PIECES:
             self.pieces.clear()
         if max(word, default="") < "ƀ":  # letters whose lower case does not depend on their neighbours
             parts = []
             for piece in PIECE.findall(unicodedata.normalize("NFC", word).lower()):
                 ids = self.pieces.get(piece)
                 if ids is None:
-                    ids = self.pieces[piece] = self.encode(piece)
+                    # an ASCII piece stands for its own bytes, so the merges apply to it as it is
+                    ids = little_endian([t.id for t in self.merges.tokenize(piece)]) if piece.isascii() else self.encode(piece)
+                    self.pieces[piece] = ids
                 parts.append(ids)
             ids = b"".join(parts)
         else:
