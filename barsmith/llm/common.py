@@ -1,4 +1,4 @@
-"""Helpers shared by the corpus operators: table readers, text normalisation, linked groups."""
+"""Helpers shared by the corpus operators: table readers, text normalisation, samples, linked groups."""
 
 from __future__ import annotations
 
@@ -20,6 +20,16 @@ def ascii_lower(text: Column) -> Column:
     return F.when(plain, F.lower(text)).otherwise(F.translate(text, UPPER, UPPER.lower()))
 
 
+def sample_of(docs: DataFrame, size: int) -> DataFrame:
+    """About ``size`` of the rows (all, if there are fewer), picked by a hash of ``doc_id`` and text.
+
+    Copies of one text are picked apart from each other, so frequent texts do not swell the sample.
+    """
+    share = min(1.0, size / max(1, docs.count()))
+    place = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 1)  # spread over 0 to 2^63 - 1
+    return docs.where(place <= min((1 << 63) - 1, int(share * (1 << 63))))
+
+
 def linked_groups(edges: DataFrame) -> DataFrame:
     """Connected components of ``edges (a, b)``: one row ``(node, root)``, root the smallest node.
 

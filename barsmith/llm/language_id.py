@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsmith.llm.common import read_table
+from barsmith.llm.common import read_table, sample_of
 from barsmith.session import materialize
 
 WORD = re.compile(r"[^\W\d_]+")
@@ -83,15 +83,13 @@ class LanguageModel:
 
 
 def train(labelled: DataFrame, max_documents: int = 2000, max_entries: int = 60_000) -> LanguageModel:
-    """Fit a model on ``text, lang`` rows; rows without a language are left out.
+    """Fit a model on ``doc_id, text, lang`` rows; rows without a language are left out.
 
-    About ``max_documents`` whole documents, picked by a hash of their text, are counted,
-    and the ``max_entries`` most frequent words and as many n-grams are kept, so neither
-    the work nor the model grows with the corpus.
+    About ``max_documents`` whole documents are counted, and the ``max_entries`` most frequent
+    words and as many n-grams are kept, so neither the work nor the model grows with the corpus.
     """
-    labelled = labelled.where("lang is not null and text is not null").select("text", "lang")
-    share = min(1.0, max_documents / max(1, labelled.count()))
-    picked = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    labelled = labelled.where("lang is not null and text is not null").select("doc_id", "text", "lang")
+    picked = sample_of(labelled, max_documents)
     words = materialize(
         picked.select("lang", F.explode(F.split(F.lower("text"), WORD_SQL)).alias("entry"))
         .where("entry <> ''")

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsmith.llm.common import read_table
+from barsmith.llm.common import read_table, sample_of
 from barsmith.llm.language_id import held_out
 
 WIDTH, STRIDE, DEPTH = 8, 2, 4  # bytes a filter sees, step between places, numbers per byte
@@ -121,15 +121,14 @@ class ByteNetwork:
 
 
 def train(labelled: DataFrame, max_documents: int = 1500, max_bytes: int = 20_000) -> ByteNetwork:
-    """Fit a network on ``text, label`` rows (label 0 or 1) inside one task.
+    """Fit a network on ``doc_id, text, label`` rows (label 0 or 1) inside one task.
 
-    About ``max_documents`` rows are used, picked by a hash of their text among those of up to
-    ``max_bytes`` bytes, so the work does not grow with the corpus. Without rows, or with one
-    label only, the network still trains and predicts what it has seen.
+    About ``max_documents`` rows are used, picked among those of up to ``max_bytes`` bytes, so
+    the work does not grow with the corpus. Without rows, or with one label only, the network
+    still trains and predicts what it has seen.
     """
-    fitting = labelled.where(F.octet_length("text") <= max_bytes).select("text", F.col("label").cast("double"))
-    share = min(1.0, max_documents / max(1, fitting.count()))
-    picked = fitting.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    fitting = labelled.where(F.octet_length("text") <= max_bytes)
+    picked = sample_of(fitting, max_documents).select("text", F.col("label").cast("double"))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = pd.concat([pd.DataFrame({"text": [], "label": []}), *batches]).sort_values(["text", "label"])
