@@ -121,6 +121,31 @@ def kept_rows(per_symbol: DataFrame) -> DataFrame:
     )
 
 
+def refused_lines(files: DataFrame, per_symbol: DataFrame, kept: DataFrame) -> DataFrame:
+    """Every data line the load refuses, with the first reason that applies and the landed text.
+
+    Covers symbols whose current file has a good payload and header. Lines without a date count
+    wherever they stand, all others only inside the window. ``fails_symbol`` marks the reasons
+    that fail the whole symbol; its other lines are listed all the same.
+    """
+    readable = files.where("payload_ok and header_ok").select(*SYM)
+    lines = per_symbol.join(readable, SYM, "left_semi")
+    undated = lines.where(F.col("trading_date").isNull()).withColumn("reason", F.lit("bad_date"))
+    first = kept.select(*KEY, F.col("line_no").alias("kept_line"))
+    reason = (
+        F.when(any_null(*MEASURES), "bad_measure")
+        .when(drop_reason().isNotNull(), drop_reason())
+        .when(F.col("line_no") > F.col("kept_line"), "repeated_date")
+        .when(F.least("open", "high", "low", "close") <= 0, "bad_price")
+    )
+    dated = lines.where(F.col("trading_date").isNotNull() & in_window()).join(first, KEY, "left").withColumn("reason", reason)
+    return undated.unionByName(dated.drop("kept_line")).where(F.col("reason").isNotNull()).select(
+        *SYM, "landing_id", "line_no", "reason",
+        F.col("reason").isin("bad_date", "bad_measure", "bad_price").alias("fails_symbol"),
+        F.concat("text", "ending").alias("line"),
+    )
+
+
 def symbol_outcomes(files: DataFrame, per_symbol: DataFrame, kept: DataFrame) -> DataFrame:
     """Per symbol: its window, the first failing check (null on success) and the kept-row count."""
     line_stats = per_symbol.groupBy(*SYM).agg(
@@ -383,6 +408,31 @@ FROM cand c JOIN firsts f USING (provider, provider_symbol, trading_date)
 WHERE c.bad IS NULL AND c.line_no > f.first_line
 """
 
+LOAD_QUARANTINE_SQL = LOAD_CTES_SQL + """
+, judged AS (
+  SELECT l.*,
+         CASE WHEN l.trading_date IS NULL THEN 'bad_date'
+              WHEN l.open IS NULL OR l.high IS NULL OR l.low IS NULL OR l.close IS NULL OR l.volume IS NULL THEN 'bad_measure'
+              WHEN isnan(l.open) OR isnan(l.high) OR isnan(l.low) OR isnan(l.close) OR isnan(l.volume) THEN 'nan_measure'
+              WHEN l.high < l.low THEN 'high_below_low'
+              WHEN l.volume < 0 THEN 'negative_volume' END AS bad
+  FROM lines l JOIN sym s USING (provider, provider_symbol)
+  WHERE s.payload_ok AND s.header_ok AND (l.trading_date IS NULL OR l.in_win)
+), ranked AS (
+  SELECT *, COUNT(*) FILTER (WHERE bad IS NULL) OVER (
+           PARTITION BY provider, provider_symbol, trading_date ORDER BY line_no
+           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS earlier
+  FROM judged
+), reasons AS (
+  SELECT *, CASE WHEN bad IS NOT NULL THEN bad WHEN earlier > 0 THEN 'repeated_date'
+                 WHEN open <= 0 OR high <= 0 OR low <= 0 OR close <= 0 THEN 'bad_price' END AS reason
+  FROM ranked
+)
+SELECT r.provider, r.provider_symbol, r.landing_id, r.line_no, r.reason,
+       r.reason IN ('bad_date', 'bad_measure', 'bad_price') AS fails_symbol, q.line
+FROM reasons r JOIN quote_lines q USING (landing_id, line_no) WHERE r.reason IS NOT NULL
+"""
+
 MERGE_CURATED_SQL = LOAD_CTES_SQL + """
 , stg AS (
   SELECT k.* FROM kept k JOIN stage s USING (provider, provider_symbol) WHERE s.error_stage IS NULL

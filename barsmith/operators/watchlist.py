@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsmith.functions.text import CACHE_MIN_BYTES, file_name_for
+from barsmith.functions.text import CACHE_MIN_BYTES, file_name_for, strip_space
 from barsmith.session import materialize
 from barsmith.sources.tables import SCHEMAS, SYM, requests_once
 
@@ -155,6 +155,17 @@ def fetch_plan(watchlist: DataFrame, landings: DataFrame, force: bool = False) -
     return joined.select(*SYM, "file_name", F.when(cached, "cache").otherwise("download").alias("action"))
 
 
+def download_manifest(watchlist: DataFrame) -> DataFrame:
+    """Each address to fetch for the active symbols, once, with the file name to save it under.
+
+    ``symbols`` lists the stored spellings that the address serves.
+    """
+    symbol = F.lower(strip_space("provider_symbol"))
+    url = F.concat(F.lit("https://"), "provider", F.lit(".example/q/d/l/?s="), symbol, F.lit("&i=d"))
+    rows = symbol_files(active_rows(watchlist)).withColumn("url", url)
+    return rows.groupBy("provider", "url", "file_name").agg(F.array_sort(F.collect_set("provider_symbol")).alias("symbols"))
+
+
 def file_collisions(watchlist: DataFrame) -> DataFrame:
     """Files that two or more active rows of one provider resolve to."""
     rows = symbol_files(active_rows(watchlist))
@@ -219,6 +230,16 @@ SELECT provider, file_name, COUNT(*) AS n_symbols, list_sort(list(provider_symbo
 FROM r GROUP BY provider, file_name HAVING COUNT(*) >= 2
 """
 
+DOWNLOAD_MANIFEST_SQL = """
+WITH r AS (
+  SELECT provider, provider_symbol, lower(regexp_replace(provider_symbol, '^\\s+|\\s+$', '', 'g')) AS s
+  FROM watchlist WHERE is_active
+)
+SELECT provider, 'https://' || provider || '.example/q/d/l/?s=' || s || '&i=d' AS url,
+       replace(s, '.', '_') || '_d.csv' AS file_name, list_sort(list(DISTINCT provider_symbol)) AS symbols
+FROM r GROUP BY provider, s
+"""
+
 FETCH_PLAN_SQL = """
 WITH r AS (
   SELECT provider, provider_symbol,

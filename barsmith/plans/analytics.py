@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barsmith.operators import backtest
 from barsmith.operators import indicators as ind
 from barsmith.operators.report import watchlist_report as _watchlist_report
 from barsmith.operators.watchlist import active_rows
@@ -98,6 +99,9 @@ def watchlist_report(spark: SparkSession, base: str) -> DataFrame:
         "provider_symbol", "provider"
     )
 
+def crossover_backtest(spark: SparkSession, base: str) -> DataFrame:
+    """Daily returns and levels of holding rising symbols only, against holding all."""
+    return backtest.crossover_backtest(_curated(spark, base))
 
 
 def rolling_beta(spark: SparkSession, base: str) -> DataFrame:

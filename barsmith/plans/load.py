@@ -4,7 +4,7 @@ Writes happen in a fixed order -- opening log rows, raw, staging, curated,
 watermarks, closing log rows -- and every step is idempotent for a given run
 id, so a stopped run is finished by starting it again:
 
-* raw rows already landed for the run are not appended twice;
+* raw rows and refused lines already written for the run are not appended twice;
 * staging is rebuilt from all of the run's raw rows;
 * the merge touches only keys whose hash differs or whose last run differs;
 * watermarks are recomputed from curated;
@@ -152,7 +152,11 @@ def run_load(
     lands_raw = outcomes.where(F.col("error_stage").isNull() | (F.col("error_stage") == "bad_price")).select(*SYM)
     fresh = L.raw_rows(kept.join(lands_raw, SYM, "left_semi"), R, params.now.replace(tzinfo=None))
     have = store.read("raw_bars").where(F.col("run_id") == R).select(*KEY)
-    store.append_raw(fresh.join(have, KEY, "left_anti"))
+    store.append_run("raw_bars", fresh.join(have, KEY, "left_anti"))
+    line_key = [*SYM, "landing_id", "line_no"]
+    refused = L.refused_lines(files, per_symbol, kept).withColumn("run_id", F.lit(R))
+    known = store.read("refused_lines").where(F.col("run_id") == R).select(*line_key)
+    store.append_run("refused_lines", refused.join(known, line_key, "left_anti"))
     _halt("raw", halt_after, clock)
 
     # 3. staging: rebuilt for every symbol that reached it

@@ -57,6 +57,13 @@ def merge_curated(spark: SparkSession, base: str) -> DataFrame:
     return res.merged.unionByName(untouched)
 
 
+def load_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    """Run the daily load and return the lines it refused, each with its reason."""
+    store = open_state(spark, base, "load-quarantine")
+    run_load(spark, store, base, DAILY_RUN)
+    return store.read("refused_lines").where(F.col("run_id") == DAILY_RUN.run_id).drop("run_id")
+
+
 REPLAY_COLUMNS = ["provider", "provider_symbol", "status", "error_stage", "raw_count", "stg_count", "ins", "upd", "same"]
 
 

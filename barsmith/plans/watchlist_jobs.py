@@ -68,6 +68,11 @@ def seed_watchlist(spark: SparkSession, base: str) -> DataFrame:
     return seeded
 
 
+def download_manifest(spark: SparkSession, base: str) -> DataFrame:
+    """Write the addresses an outside downloader must fetch, and return them."""
+    return materialize(WL.download_manifest(_t(spark, base, "watchlist")), "download-manifest")
+
+
 def symbol_identity_groups(spark: SparkSession, base: str) -> DataFrame:
     """Watchlist rows grouped into instruments linked by shared files and spellings."""
     return WL.identity_groups(spark, _t(spark, base, "watchlist"))

@@ -30,14 +30,15 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     Fields are split on commas; the first six are kept (null when missing),
     more are ignored. Dates must be real calendar dates written
     ``yyyy-M-d``; measures are decimal numbers or nan/inf, else null.
+    ``text`` followed by ``ending`` is the line as it landed.
     """
     text = without_cr("line")
     data = lines.where((F.col("line_no") >= 2)).select(
-        "landing_id", "file_name", "line_no", text.alias("text")
+        "landing_id", "file_name", "line_no", text.alias("text"), F.when(F.col("line").endswith("\r"), "\r").otherwise("").alias("ending")
     ).where(F.col("text") != "")
     fields = F.split("text", ",", -1)
     cols = [F.try_element_at(fields, F.lit(i + 1)).alias(name) for i, name in enumerate(TEXT_FIELDS)]
-    parsed = data.select("landing_id", "file_name", "line_no", "text", *cols)
+    parsed = data.select("landing_id", "file_name", "line_no", "text", "ending", *cols)
     return parsed.select(
         "*",
         parse_date_text("date_text").alias("trading_date"),

@@ -2,7 +2,7 @@
 
 Layout under one root folder (on shared storage):
 
-* ``raw_bars/`` partitioned by ``run_id`` and only ever appended to;
+* ``raw_bars/`` and ``refused_lines/``, partitioned by ``run_id`` and only ever appended to;
 * ``curated_bars/``, one folder per merge with a partition for each trading year it
   changed; a year's rows are those of its newest committed folder;
 * small control tables (watchlist, load marks, staging, run logs) written as
@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from barsmith.sources.tables import SCHEMAS, empty_table, read_table
+from barsmith.sources.tables import RUN_TABLES, SCHEMAS, empty_table, read_table
 
 
 _COMMIT_SCHEMA = T.StructType(
@@ -100,7 +100,7 @@ class Store:
             return self.read_curated_since(None)
         _, path = self._latest(name)
         kept = self.spark.read.schema(SCHEMAS[name]).parquet(path) if path else empty_table(self.spark, name)
-        if name == "raw_bars" and self._has_files(self.path(name)):
+        if name in RUN_TABLES and self._has_files(self.path(name)):
             own = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name)).select(*SCHEMAS[name].fieldNames())
             return kept.unionByName(own) if path else own
         return kept
@@ -141,7 +141,7 @@ class Store:
         return self._read_curated(lambda y: y >= year, F.col("trading_date") >= dt.date(year, 1, 1))
 
     def has(self, name: str) -> bool:
-        return self._latest(name)[1] is not None or name == "raw_bars" and self._has_files(self.path(name))
+        return self._latest(name)[1] is not None or name in RUN_TABLES and self._has_files(self.path(name))
 
     # ---- writes
     def replace(self, name: str, df: DataFrame) -> DataFrame:
@@ -169,11 +169,9 @@ class Store:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(path)
 
-    def append_raw(self, rows: DataFrame) -> None:
-        """Append raw rows; each run's rows land in its own ``run_id`` partition."""
-        rows.select(*SCHEMAS["raw_bars"].fieldNames()).write.mode("append").partitionBy("run_id").parquet(
-            self.path("raw_bars")
-        )
+    def append_run(self, name: str, rows: DataFrame) -> None:
+        """Append to a table kept by run; each run's rows land in its own ``run_id`` partition."""
+        rows.select(*SCHEMAS[name].fieldNames()).write.mode("append").partitionBy("run_id").parquet(self.path(name))
 
     def write_curated_years(self, rows: DataFrame, years: list[int]) -> str:
         """Write the new rows of ``years`` (each has some) to a folder of their own; nothing is visible yet.

@@ -118,8 +118,21 @@ SCHEMAS: dict[str, T.StructType] = {
         ("started_at", _TS),
         ("ended_at", _TS),
     ),
+    "refused_lines": _schema(
+        ("provider", _S),
+        ("provider_symbol", _S),
+        ("landing_id", _L),
+        ("line_no", _I),
+        ("reason", _S),
+        ("fails_symbol", _B),
+        ("line", _S),
+        ("run_id", _S),
+    ),
 }
 
+# Tables with one partition per run, only ever appended to.
+RUN_TABLES = ("raw_bars", "refused_lines")
+
 # Tables a data folder holds, each stored as ``<folder>/<name>.parquet``.
 INPUT_TABLES = (
     "quote_landings",

@@ -116,6 +116,15 @@ def test_failures_are_isolated(spark, scratch_dir):
     }
     assert res["ZERO.US"][1] == 3 and res["ZERO.US"][3] == 0  # raw rows land, nothing merges
     assert res["DROP.US"][1] == 2  # invalid lines dropped, the first line for a repeated date kept
+    refused = store.read("refused_lines").where("run_id = 'f1'").select("provider_symbol", "line_no", "reason", "fails_symbol")
+    want = {
+        ("DATE.US", 4, "bad_date", True), ("MEAS.US", 4, "bad_measure", True), ("ZERO.US", 4, "bad_price", True),
+        ("DROP.US", 4, "high_below_low", False), ("DROP.US", 5, "negative_volume", False),
+        ("DROP.US", 6, "nan_measure", False), ("DROP.US", 7, "repeated_date", False),
+    }
+    assert sorted(map(tuple, refused.collect())) == sorted(want)
+    run_load(spark, store, folder, RunParams("f1", dt.date(2024, 1, 10), TS(2024, 1, 10, 22)))
+    assert store.read("refused_lines").count() == len(want)  # the same run again adds no second copy
     kept = store.read("curated_bars").where(F.col("provider_symbol") == "DROP.US").where(F.col("trading_date") == "2024-01-03").collect()
     assert kept[0]["close"] == 10.6
     marks = {r["provider_symbol"]: r for r in store.read("load_marks").collect()}
