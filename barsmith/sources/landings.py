@@ -57,23 +57,25 @@ def any_null(*cols: str) -> Column:
 
 
 def payload_heads(lines: DataFrame) -> DataFrame:
-    """Per landing, whether its first bytes carry an HTML marker.
+    """Per landing, whether its first bytes carry an HTML marker and its first line is the exact header.
 
     Only the first ``PAYLOAD_HEAD_BYTES`` lines can reach into the head (each
     line adds at least its newline), and only the first that many characters
     of each, so the per-landing gather is bounded no matter how big a file is.
     """
     head = lines.where(F.col("line_no") <= PAYLOAD_HEAD_BYTES).select(
-        "landing_id", F.struct("line_no", F.substring("line", 1, PAYLOAD_HEAD_BYTES).alias("t")).alias("l")
+        "landing_id",
+        F.struct("line_no", F.substring("line", 1, PAYLOAD_HEAD_BYTES).alias("t")).alias("l"),
+        ((F.col("line_no") == 1) & (without_cr("line") == CSV_HEADER)).alias("is_header"),
     )
-    per = head.groupBy("landing_id").agg(F.array_sort(F.collect_list("l")).alias("ls"))
+    per = head.groupBy("landing_id").agg(F.array_sort(F.collect_list("l")).alias("ls"), F.bool_or("is_header").alias("header_ok"))
     joined = F.array_join(F.transform("ls", lambda x: x["t"]), "\n")
     first_bytes = F.substring(F.encode(joined, "UTF-8"), 1, PAYLOAD_HEAD_BYTES)
     low = F.lower(F.decode(first_bytes, "ISO-8859-1"))
     has_marker = F.lit(False)
     for marker in HTML_MARKERS:
         has_marker = has_marker | low.contains(marker)
-    return per.select("landing_id", has_marker.alias("has_html"))
+    return per.select("landing_id", has_marker.alias("has_html"), "header_ok")
 
 
 def validate_landings(landings: DataFrame, lines: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
@@ -87,14 +89,10 @@ def validate_landings(landings: DataFrame, lines: DataFrame, parsed: DataFrame |
         F.count_if(F.col("trading_date").isNull()).alias("bad_date_lines"),
         F.count_if(F.col("trading_date").isNotNull() & any_null(*MEASURES)).alias("bad_measure_lines"),
     )
-    header = lines.where(F.col("line_no") == 1).select(
-        "landing_id", (without_cr("line") == CSV_HEADER).alias("header_ok")
-    )
     heads = payload_heads(lines)
     out = (
         landings.select("landing_id", "file_name", "byte_length")
         .join(heads, "landing_id", "left")
-        .join(header, "landing_id", "left")
         .join(counts, "landing_id", "left")
     )
     return out.select(
