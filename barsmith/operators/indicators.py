@@ -72,13 +72,13 @@ def rolling_variance(curated: DataFrame, n: int = 20) -> DataFrame:
     return rets.select(*SYM, "trading_date", count.alias("n_returns"), var.alias(f"var_{n}d"))
 
 
-def tech_indicators(curated: DataFrame) -> DataFrame:
+def tech_indicators(curated: DataFrame, *extra: str) -> DataFrame:
     """Return, 20/50-bar averages and 20-bar return variance for every bar.
 
     Plans as one shuffle on the symbol and one sort; the lag and the frame
-    aggregates share that ordering.
+    aggregates share that ordering. ``extra`` names columns to carry along.
     """
-    rets = with_daily_returns(curated.select(*SYM, "trading_date", "close"))
+    rets = with_daily_returns(curated.select(*SYM, "trading_date", "close", *extra))
     _, var = rolling_variance_cols("daily_return", 20)
     return rets.select(
         *SYM,
@@ -88,6 +88,7 @@ def tech_indicators(curated: DataFrame) -> DataFrame:
         F.avg("close").over(trailing(20)).alias("sma_20"),
         F.avg("close").over(trailing(50)).alias("sma_50"),
         var.alias("var_20d"),
+        *extra,
     )
 
 

@@ -140,7 +140,7 @@ def refused_lines(files: DataFrame, per_symbol: DataFrame, kept: DataFrame) -> D
     )
     dated = lines.where(F.col("trading_date").isNotNull() & in_window()).join(first, KEY, "left").withColumn("reason", reason)
     return undated.unionByName(dated.drop("kept_line")).where(F.col("reason").isNotNull()).select(
-        *SYM, "landing_id", "line_no", "reason",
+        *SYM, "landing_id", "line_no", "trading_date", "reason",
         F.col("reason").isin("bad_date", "bad_measure", "bad_price").alias("fails_symbol"),
         F.concat("text", "ending").alias("line"),
     )

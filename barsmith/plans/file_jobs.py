@@ -11,12 +11,11 @@ from barsmith.operators import files as FL
 from barsmith.operators import indicators as ind
 from barsmith.operators import loading as L
 from barsmith.operators import watchlist as WL
-from barsmith.session import new_work_dir
+from barsmith.operators.archive import archive, archived_landings, restore
 from barsmith.sources.landings import PARSED_COLUMNS, parse_lines, validate_landings as _validate
 from barsmith.sources.tables import SYM, read_table
 
 AS_OF = dt.date(2026, 12, 31)
-RUN_ID = "20261231T213000Z_eod_bars_prod"
 
 
 def _t(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -61,12 +60,10 @@ def future_dated_rows(spark: SparkSession, base: str) -> DataFrame:
     return FL.future_dated_rows(_active(spark, base), _t(spark, base, "quote_landings"), _t(spark, base, "quote_lines"), AS_OF)
 
 
-def rejected_rows(spark: SparkSession, base: str) -> DataFrame:
-    """In-window lines the daily load drops silently, with reasons; written as a quarantine table."""
-    out = FL.rejected_rows(_windows(spark, base), _t(spark, base, "quote_landings"), _t(spark, base, "quote_lines"))
-    path = f"{new_work_dir(spark, 'quarantine')}/rejected_rows/run_id={RUN_ID}"
-    out.write.mode("errorifexists").parquet(path)
-    return spark.read.schema(out.schema).parquet(path)
+def archive_landings(spark: SparkSession, base: str) -> DataFrame:
+    """Archive all downloads without their repeats, restore them and describe each restored one."""
+    landings = _t(spark, base, "quote_landings")
+    return archived_landings(landings, restore(*archive(landings, _t(spark, base, "quote_lines"))))
 
 
 def missed_corrections(spark: SparkSession, base: str) -> DataFrame:

@@ -50,6 +50,7 @@ class RunParams:
     as_of: dt.date
     now: dt.datetime
     overlap_days: int = L.OVERLAP_DAYS
+    since: dt.date | None = None  # start of every window, whatever the watermark
 
 
 @dataclass
@@ -109,6 +110,8 @@ def run_load(
     log_r = sym_log.where(F.col("run_id") == R)
 
     windows = L.load_windows(active, store.read("load_marks"), params.as_of, params.overlap_days)
+    if params.since:
+        windows = windows.withColumn("date_from", F.lit(params.since))
     todo = windows
     if resuming:
         opened = log_r.where(F.col("ended_at").isNull()).select(

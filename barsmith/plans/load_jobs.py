@@ -45,23 +45,44 @@ def initial_backfill(spark: SparkSession, base: str) -> DataFrame:
     return run_load(spark, store, base, DAILY_RUN).symbols
 
 
-def merge_curated(spark: SparkSession, base: str) -> DataFrame:
-    """The curated table after the daily run's merge, every row with its merge action."""
-    store = open_state(spark, base, "merge-curated")
-    res = run_load(spark, store, base, DAILY_RUN)
+def curated_with_actions(store: Store, merged: DataFrame | None) -> DataFrame:
+    """The whole curated table after a load, with the action of its merge; years it did not touch say ``keep``."""
     cur = store.read("curated_bars")
-    if res.merged is None:
+    if merged is None:
         return cur.withColumn("action", F.lit("keep"))
-    years = res.merged.select(F.year("trading_date").alias("y")).distinct()
+    years = merged.select(F.year("trading_date").alias("y")).distinct()
     untouched = cur.join(years, F.year(cur.trading_date) == years.y, "left_anti").withColumn("action", F.lit("keep"))
-    return res.merged.unionByName(untouched)
+    return merged.unionByName(untouched)
+
+
+def merge_curated(spark: SparkSession, base: str) -> DataFrame:
+    """The curated table after the daily run's merge, every row with its merge action."""
+    store = open_state(spark, base, "merge-curated")
+    return curated_with_actions(store, run_load(spark, store, base, DAILY_RUN).merged)
 
 
 def load_quarantine(spark: SparkSession, base: str) -> DataFrame:
     """Run the daily load and return the lines it refused, each with its reason."""
     store = open_state(spark, base, "load-quarantine")
     run_load(spark, store, base, DAILY_RUN)
-    return store.read("refused_lines").where(F.col("run_id") == DAILY_RUN.run_id).drop("run_id")
+    return store.read("refused_lines").where(F.col("run_id") == DAILY_RUN.run_id).drop("run_id", "trading_date")
+
+
+def rejected_rows(spark: SparkSession, base: str) -> DataFrame:
+    """In-window lines that the daily load drops although their symbol loads, with the reason for each.
+
+    Runs the load up to its raw step, which writes the refused lines beside the run's raw rows.
+    Symbols that fail over a line's date or measure are left out.
+    """
+    store = open_state(spark, base, "rejected-rows")
+    try:
+        run_load(spark, store, base, DAILY_RUN, halt_after="raw")
+    except RunStopped:
+        pass
+    refused = store.read("refused_lines").where(F.col("run_id") == DAILY_RUN.run_id)
+    failing = refused.where(F.col("reason").isin("bad_date", "bad_measure")).select("provider", "provider_symbol").distinct()
+    dropped = refused.where(~F.col("fails_symbol")).join(failing, ["provider", "provider_symbol"], "left_anti")
+    return dropped.select("provider", "provider_symbol", "landing_id", "line_no", "trading_date", "reason")
 
 
 REPLAY_COLUMNS = ["provider", "provider_symbol", "status", "error_stage", "raw_count", "stg_count", "ins", "upd", "same"]

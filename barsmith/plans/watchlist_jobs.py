@@ -10,6 +10,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from barsmith.operators import watchlist as WL
 from barsmith.session import materialize, new_work_dir
@@ -17,6 +18,7 @@ from barsmith.sources.store import Store
 from barsmith.sources.tables import read_table, requests_once
 
 NOW = dt.datetime(2026, 12, 31, 21, 30, 0)
+LEDGER = T.StructType([T.StructField("request_id", T.LongType()), T.StructField("applied_at", T.TimestampType())])
 SEED_PROVIDERS = ["daybar", "eodhub", "freshfeed"]
 
 
@@ -49,14 +51,23 @@ def remove_symbols(spark: SparkSession, base: str) -> DataFrame:
     return store.replace("watchlist", WL.remove_symbols(store.read("watchlist"), removes, NOW))
 
 
+def apply_queue(store: Store, requests: DataFrame) -> DataFrame:
+    """Apply the requests that the store's ledger does not list yet, and list them.
+
+    The watchlist is written before the ledger. Applying a batch again gives the same rows, so a
+    stop between the two loses nothing.
+    """
+    ledger = store.read_extra("applied_requests", LEDGER)
+    fresh = requests_once(requests).join(ledger, "request_id", "left_anti")
+    new = store.replace("watchlist", WL.apply_requests(store.read("watchlist"), fresh))
+    applied = fresh.select("request_id", F.col("requested_at").alias("applied_at"))
+    store.write_extra("applied_requests", ledger.unionByName(applied))
+    return new
+
+
 def apply_watchlist_requests(spark: SparkSession, base: str) -> DataFrame:
     """Replay queued requests in order; write the watchlist and the applied-request ledger."""
-    store = _store(spark, base, "apply-requests")
-    reqs = _t(spark, base, "watchlist_requests")
-    new = store.replace("watchlist", WL.apply_requests(store.read("watchlist"), reqs))
-    ledger = requests_once(reqs).select("request_id", F.col("requested_at").alias("applied_at"))
-    ledger.write.mode("errorifexists").parquet(store.path("applied_requests"))
-    return new
+    return apply_queue(_store(spark, base, "apply-requests"), _t(spark, base, "watchlist_requests"))
 
 
 def seed_watchlist(spark: SparkSession, base: str) -> DataFrame:

@@ -160,6 +160,11 @@ class Store:
         self._commit(name, version + 1, path)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def read_versions(self, name: str) -> DataFrame:
+        """Rows of all committed versions of an extra table, for tables kept as a first version and its changes."""
+        paths = [r["path"] for r in self._commits().where(F.col("table_name") == name).orderBy("version").collect()]
+        return self.spark.read.schema(self.spark.read.parquet(paths[0]).schema).parquet(*paths)
+
     def current_path(self, name: str) -> str | None:
         return self._latest(name)[1]
 

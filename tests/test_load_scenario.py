@@ -8,7 +8,10 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from barsmith.operators.indicators import tech_indicators
 from barsmith.plans.load import NoActiveSymbols, RunParams, RunStopped, run_load
+from barsmith.plans.repair import repair, stored_indicators
+from barsmith.plans.watchlist_jobs import apply_queue
 from barsmith.sources.store import Store
 from barsmith.sources.tables import SCHEMAS
 
@@ -163,3 +166,31 @@ def test_no_active_symbol_writes_nothing(spark, scratch_dir):
     with pytest.raises(NoActiveSymbols):
         run_load(spark, store, folder, RunParams("r1", dt.date(2024, 1, 17), TS(2024, 1, 17, 21)))
     assert not store.has("run_log")
+
+
+def test_repair_refreshes_only_what_changed_and_only_once(spark, scratch_dir):
+    early = write_landing_folder(spark, scratch_dir / "early", [(1, "abc_us_d.csv", TS(2024, 1, 19), FILE_A)])
+    late = write_landing_folder(spark, scratch_dir / "late", [(2, "abc_us_d.csv", TS(2024, 3, 1), FILE_B)])
+    store = new_store(spark, scratch_dir / "store", ["ABC.US"])
+    run_load(spark, store, early, RunParams("20240119T000000Z_demo", dt.date(2024, 1, 19), TS(2024, 1, 19)))
+    params = RunParams("20240301T000000Z_demo", dt.date(2024, 3, 1), TS(2024, 3, 1))
+    rows = {str(r["trading_date"]): r["action"] for r in repair(spark, store, late, params).collect()}
+    # the close of 4 January changed; later bars average over it, the bar before does not
+    assert rows == {
+        "2024-01-04": "revise", "2024-01-05": "touch", "2024-01-12": "revise", "2024-01-15": "revise",
+        "2024-01-16": "insert", "2024-01-18": "insert",
+    }
+    stored = {tuple(r) for r in stored_indicators(store).collect()}
+    assert stored == {tuple(r) for r in tech_indicators(store.read("curated_bars")).collect()}
+    again = RunParams("20240302T000000Z_demo", dt.date(2024, 3, 2), TS(2024, 3, 2))
+    assert repair(spark, store, late, again).count() == 0
+
+
+def test_queued_requests_are_applied_once(spark, scratch_dir):
+    store = new_store(spark, scratch_dir / "queue", ["ABC.US"])
+    remove = spark.createDataFrame([(1, "demo", "ABC.US", "remove", None, TS(2024, 2, 1))], SCHEMAS["watchlist_requests"])
+    assert not apply_queue(store, remove).first()["is_active"]
+    add = spark.createDataFrame([(2, "demo", "ABC.US", "add", None, TS(2024, 1, 1))], SCHEMAS["watchlist_requests"])
+    # the request of January arrives late; the removal that comes again with it is not applied anew
+    assert apply_queue(store, remove.union(add)).first()["is_active"]
+    assert apply_queue(store, remove.union(add)).first()["is_active"]
