@@ -62,7 +62,7 @@ class LanguageModel:
         return row
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        """Language and probability of a text; ``und`` and 0 for a text without a letter."""
+        """Language and probability of a text; ``und`` and 0 without a letter or a learned language."""
         tokens = (text or "").lower().split()
         total, lettered = np.zeros(len(self.languages)), 0
         for start in range(0, len(tokens), CACHED_TOKENS // 2):
@@ -125,7 +125,14 @@ def train(labelled: DataFrame, max_documents: int = 2000, max_entries: int = 60_
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``doc_id, lang_pred, score`` for every document, from its whole text."""
+    """``doc_id, lang_pred, score`` for every document, from its whole text.
+
+    A text without a letter is ``und``. If the model learned no language, because no document
+    had one, the language of any other text is null.
+    """
+    if not model.languages:
+        lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+        return docs.select("doc_id", F.when(~lettered, "und").alias("lang_pred"), F.lit(0.0).alias("score"))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -144,9 +151,12 @@ def held_out(fold: int, folds: int) -> Column:
 
 
 def with_known_language(docs: DataFrame) -> DataFrame:
-    """``docs`` without those that show no language: null texts and texts without a letter."""
+    """``docs`` without those that show no language: null texts and texts without a letter.
+
+    Where no document is labelled, languages stay unknown and every text with a letter is kept.
+    """
     model = train(docs)
-    found = identify(docs, model).where("lang_pred <> 'und'").select("doc_id")
+    found = identify(docs, model).where("not lang_pred <=> 'und'").select("doc_id")
     return docs.join(found, "doc_id", "left_semi")
 
 

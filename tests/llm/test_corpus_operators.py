@@ -221,6 +221,14 @@ def test_language_backs_off_to_character_grams(spark):
     assert language_id.train(frame.where("false")).predict("text") == ("und", 0.0)
 
 
+def test_unlabelled_documents_stay(spark):
+    rows = [(1, "the thing", None), (2, "日本語", None), (3, None, None), (4, "12 ½ !", None), (5, "", None)]
+    frame = spark.createDataFrame(rows, SCHEMA + ", lang string")
+    assert {r["doc_id"] for r in language_id.with_known_language(frame).collect()} == {1, 2}
+    found = rows_of(language_id.identify(frame, language_id.train(frame)))
+    assert {i: r[1] for i, r in found.items()} == {1: None, 2: None, 3: "und", 4: "und", 5: "und"}
+
+
 def test_language_on_documents_kept_from_training(spark, data_dir):
     folder = str(data_dir / "sf0.01")
     found = language_id.document_languages(spark, folder).where("held_out").join(language_id.read_table(spark, folder, "documents"), "doc_id")
