@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import html
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -29,28 +30,35 @@ TOKEN = re.compile(
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 INLINE = frozenset("a abbr b bdi bdo big cite code em font i img ins del kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-# Elements, and words of class, id or role, that never belong to an article.
-ASIDE_TAGS = frozenset("head nav footer aside form button dialog menu".split())
+# Elements that never belong to an article, and words of class, id or role that speak against one.
+ASIDE_TAGS = frozenset("head nav footer aside button dialog menu".split())
 ASIDE_WORDS = frozenset(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments cookie cookies disqus footer "
     "masthead menu modal nav navbar navigation newsletter notice popup promo related share sharing sidebar social sponsor sponsored".split()
 )
 ARTICLE_TAGS = frozenset(("article", "main"))
+PAGE_TAGS = ARTICLE_TAGS | {"html", "body"}  # their names say nothing against the text below them
 PUNCTUATION = re.compile(r"[^\w\s]")
 THRESHOLD = 0.1  # share of the best smoothed score
 
 
-def text_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
-    """Blocks of visible text in page order, each with its path; page furniture is left out."""
-    blocks: list[tuple[tuple[str, ...], str]] = []
-    stack: list[tuple[str, bool]] = []  # open block elements; whether the element is furniture
+class Block(NamedTuple):
+    path: tuple[str, ...]  # open elements
+    text: str
+    doubts: tuple[int, ...]  # elements around it that are furniture by their name, or a form
+
+
+def text_blocks(page: str) -> list[Block]:
+    """Blocks of visible text in page order; navigation, footers and the like are left out."""
+    blocks: list[Block] = []
+    stack: list[tuple[str, bool, int]] = []  # tag, whether it is furniture, number if in doubt
     parts: list[str] = []
 
     def close_block() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
-        if text and not any(aside for _, aside in stack):
-            blocks.append((tuple(tag for tag, _ in stack), text))
+        if text and not any(aside for _, aside, _ in stack):
+            blocks.append(Block(tuple(tag for tag, _, _ in stack), text, tuple(doubt for *_, doubt in stack if doubt)))
 
     at = 0
     for token in TOKEN.finditer(page):
@@ -63,40 +71,69 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
             continue
         close_block()
         if token[2]:
-            if any(name == tag for name, _ in stack):
+            if any(element[0] == tag for element in stack):
                 while stack.pop()[0] != tag:
                     pass
         elif tag not in VOID:
             if tag in ("p", "li", "tr", "td", "th", "dt", "dd", "option") and stack and stack[-1][0] == tag:
                 stack.pop()
             words = {w for m in NAMES.finditer(token[4]) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())}
-            aside = tag in ASIDE_TAGS or bool(words & ASIDE_WORDS)
-            aside |= tag == "header" and not any(name in ARTICLE_TAGS for name, _ in stack)
-            stack.append((tag, aside))
+            aside = tag in ASIDE_TAGS or tag == "header" and not any(element[0] in ARTICLE_TAGS for element in stack)
+            doubt = tag == "form" or tag not in PAGE_TAGS and bool(words & ASIDE_WORDS)
+            stack.append((tag, aside, at if doubt else 0))
     parts.append(page[at:])
     close_block()
     return blocks
 
 
+def article_of(path: tuple[str, ...]) -> tuple[str, ...]:
+    """The path down to the innermost article element; empty if there is none."""
+    return path[: max((i + 1 for i, tag in enumerate(path) if tag in ARTICLE_TAGS), default=0)]
+
+
+def path_scores(blocks: list[Block]) -> np.ndarray:
+    """Smoothed text length times smoothed punctuation."""
+    sums: dict[tuple[str, ...], np.ndarray] = defaultdict(lambda: np.zeros(3))
+    for path, text, _ in blocks:
+        sums[path] += (len(text), len(PUNCTUATION.findall(text)), 1)
+    ratios = np.array([sums[path][:2] / sums[path][2] for path, _, _ in blocks]) + (0, 0.1)
+    padded = np.pad(ratios, ((1, 1), (0, 0)), mode="edge")
+    return ((padded[:-2] + 2 * padded[1:-1] + padded[2:]) / 4).prod(axis=1)
+
+
+def without_furniture(blocks: list[Block]) -> list[Block]:
+    """Blocks outside doubtful elements, and those inside one that turns out to hold the article.
+
+    Such an element holds most of the page's text, the best path score among it, and no article
+    element lies elsewhere.
+    """
+    clear = [block for block in blocks if not block.doubts]
+    if len(clear) == len(blocks):
+        return blocks
+    below = Counter()
+    for block in blocks:
+        below.update(dict.fromkeys(block.doubts, len(block.text)))
+    most = sum(len(block.text) for block in blocks) / 2
+    wide = [block for block in blocks if all(below[doubt] > most for doubt in block.doubts)]
+    if len(wide) == len(clear):
+        return clear
+    best = wide[int(path_scores(wide).argmax())]
+    elsewhere = not article_of(best.path) and any(article_of(block.path) for block in clear)
+    return wide if best.doubts and not elsewhere else clear
+
+
 def main_text(page: str | None) -> str:
     """Article text of a page: its blocks, one per line; empty if there is none."""
-    blocks = text_blocks(page or "")
+    blocks = without_furniture(text_blocks(page or ""))
     if not blocks:
         return ""
-    sums: dict[tuple[str, ...], np.ndarray] = defaultdict(lambda: np.zeros(3))
-    for path, text in blocks:
-        sums[path] += (len(text), len(PUNCTUATION.findall(text)), 1)
-    ratios = np.array([sums[path][:2] / sums[path][2] for path, _ in blocks]) + (0, 0.1)
-    padded = np.pad(ratios, ((1, 1), (0, 0)), mode="edge")
-    smooth = (padded[:-2] + 2 * padded[1:-1] + padded[2:]) / 4
-    score = smooth.prod(axis=1)
-    chosen = {blocks[i][0] for i in np.nonzero(score >= THRESHOLD * score.max())[0]}
-    best = blocks[int(score.argmax())][0]
-    depth = max((i + 1 for i, tag in enumerate(best) if tag in ARTICLE_TAGS), default=0)
-    if depth:  # an article element holds all of its text, headings and short lines included
-        return "\n".join(text for path, text in blocks if path[:depth] == best[:depth])
+    score = path_scores(blocks)
+    chosen = {blocks[i].path for i in np.nonzero(score >= THRESHOLD * score.max())[0]}
+    article = article_of(blocks[int(score.argmax())].path)
+    if article:  # an article element holds all of its text, headings and short lines included
+        return "\n".join(text for path, text, _ in blocks if path[: len(article)] == article)
     parents = {path[:-1] for path in chosen}
-    return "\n".join(text for path, text in blocks if path in chosen or path[:-1] in parents)
+    return "\n".join(text for path, text, _ in blocks if path in chosen or path[:-1] in parents)
 
 
 def extract(pages: DataFrame) -> DataFrame:

@@ -213,6 +213,21 @@ def test_html_main_text():
     assert [html_text.main_text(t) for t in (None, "", "<nav>a</nav>", "<p", "plain &lt;b&gt;")] == ["", "", "", "", "plain <b>"]
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<body class='has-sidebar'><nav>Home</nav><div>{}</div></body>",
+        "<article class='post comments-open'>{}</article><div id='comments'>Nice, very nice.</div>",
+        "<form id='page'><nav>Home</nav><div>{}</div><div class='ad'>Buy, now.</div></form><footer>Someone</footer>",
+        "<div class='wrap no-banner'><article>{}</article><div class='sidebar'>Hey, you.</div></div>",
+        "<article>{}</article><div id='comments'><p>" + "Nice, really, very nice. " * 20 + "</p></div>",
+    ],
+)
+def test_names_around_the_article_do_not_remove_it(page):
+    text = "<p>Long text, with signs, and so on.</p><p>More, as well, and more.</p>"
+    assert html_text.main_text(page.format(text)) == "Long text, with signs, and so on.\nMore, as well, and more."
+
+
 def test_language_backs_off_to_character_grams(spark):
     rows = [(n, t, lang) for n in range(30) for t, lang in ((f"the thing is nothing {n}", "en"), (f"der schöne schein {n}", "de"))]
     frame = spark.createDataFrame(rows + [(99, None, "en"), (99, "no label", None)], SCHEMA + ", lang string")
