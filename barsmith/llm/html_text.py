@@ -3,7 +3,8 @@
 Every block of text hangs below a path of tags. Navigation repeats a path with little text
 and no punctuation; an article has long, punctuated blocks. Text length and punctuation per
 block are summed by path, smoothed along the page, multiplied and compared with a threshold;
-the paths above it name the part of the page that holds the article.
+the paths above it name the part of the page that holds the article. Article elements are told
+apart in the paths, so each is judged by its own text.
 """
 
 from __future__ import annotations
@@ -43,7 +44,7 @@ THRESHOLD = 0.1  # share of the best smoothed score
 
 
 class Block(NamedTuple):
-    path: tuple[str, ...]  # open elements
+    path: tuple[str, ...]  # open elements; an article element carries its number on the page
     text: str
     doubts: tuple[int, ...]  # elements around it that are furniture by their name, or a form
 
@@ -51,14 +52,14 @@ class Block(NamedTuple):
 def text_blocks(page: str) -> list[Block]:
     """Blocks of visible text in page order; navigation, footers and the like are left out."""
     blocks: list[Block] = []
-    stack: list[tuple[str, bool, int]] = []  # tag, whether it is furniture, number if in doubt
+    stack: list[tuple[str, str, bool, int]] = []  # tag, its name in paths, whether it is furniture, number if in doubt
     parts: list[str] = []
 
     def close_block() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
-        if text and not any(aside for _, aside, _ in stack):
-            blocks.append(Block(tuple(tag for tag, _, _ in stack), text, tuple(doubt for *_, doubt in stack if doubt)))
+        if text and not any(aside for _, _, aside, _ in stack):
+            blocks.append(Block(tuple(name for _, name, _, _ in stack), text, tuple(doubt for *_, doubt in stack if doubt)))
 
     at = 0
     for token in TOKEN.finditer(page):
@@ -80,7 +81,7 @@ def text_blocks(page: str) -> list[Block]:
             words = {w for m in NAMES.finditer(token[4]) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())}
             aside = tag in ASIDE_TAGS or tag == "header" and not any(element[0] in ARTICLE_TAGS for element in stack)
             doubt = tag == "form" or tag not in PAGE_TAGS and bool(words & ASIDE_WORDS)
-            stack.append((tag, aside, at if doubt else 0))
+            stack.append((tag, f"{tag} {at}" if tag in ARTICLE_TAGS else tag, aside, at if doubt else 0))
     parts.append(page[at:])
     close_block()
     return blocks
@@ -88,17 +89,21 @@ def text_blocks(page: str) -> list[Block]:
 
 def article_of(path: tuple[str, ...]) -> tuple[str, ...]:
     """The path down to the innermost article element; empty if there is none."""
-    return path[: max((i + 1 for i, tag in enumerate(path) if tag in ARTICLE_TAGS), default=0)]
+    return path[: max((i + 1 for i, name in enumerate(path) if name.split()[0] in ARTICLE_TAGS), default=0)]
 
 
 def path_scores(blocks: list[Block]) -> np.ndarray:
-    """Smoothed text length times smoothed punctuation."""
+    """Smoothed text length times smoothed punctuation; article elements are smoothed apart."""
     sums: dict[tuple[str, ...], np.ndarray] = defaultdict(lambda: np.zeros(3))
     for path, text, _ in blocks:
         sums[path] += (len(text), len(PUNCTUATION.findall(text)), 1)
     ratios = np.array([sums[path][:2] / sums[path][2] for path, _, _ in blocks]) + (0, 0.1)
-    padded = np.pad(ratios, ((1, 1), (0, 0)), mode="edge")
-    return ((padded[:-2] + 2 * padded[1:-1] + padded[2:]) / 4).prod(axis=1)
+    articles = [article_of(path) for path, _, _ in blocks]
+    linked = np.array([a == b for a, b in zip(articles, articles[1:])], dtype=bool)[:, None]
+    before, after = ratios.copy(), ratios.copy()
+    before[1:] = np.where(linked, ratios[:-1], ratios[1:])
+    after[:-1] = np.where(linked, ratios[1:], ratios[:-1])
+    return ((before + 2 * ratios + after) / 4).prod(axis=1)
 
 
 def without_furniture(blocks: list[Block]) -> list[Block]:
@@ -129,9 +134,10 @@ def main_text(page: str | None) -> str:
         return ""
     score = path_scores(blocks)
     chosen = {blocks[i].path for i in np.nonzero(score >= THRESHOLD * score.max())[0]}
-    article = article_of(blocks[int(score.argmax())].path)
-    if article:  # an article element holds all of its text, headings and short lines included
-        return "\n".join(text for path, text, _ in blocks if path[: len(article)] == article)
+    if article_of(blocks[int(score.argmax())].path):
+        # an article element that passes holds all of its text, headings and short lines included
+        articles = {article_of(path) for path in chosen} - {()}
+        return "\n".join(text for path, text, _ in blocks if article_of(path) in articles)
     parents = {path[:-1] for path in chosen}
     return "\n".join(text for path, text, _ in blocks if path in chosen or path[:-1] in parents)
 

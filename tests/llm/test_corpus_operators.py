@@ -228,6 +228,12 @@ def test_names_around_the_article_do_not_remove_it(page):
     assert html_text.main_text(page.format(text)) == "Long text, with signs, and so on.\nMore, as well, and more."
 
 
+def test_html_teasers_beside_the_article_are_left_out():
+    article = "<article><h1>Title</h1>" + "<p>Long text, with signs, and so on; it goes on, and on.</p>" * 2 + "</article>"
+    found = html_text.main_text(f"<main>{article}<article><h2>Other</h2><p>Short one</p></article></main>")
+    assert found.split("\n") == ["Title"] + ["Long text, with signs, and so on; it goes on, and on."] * 2
+
+
 def test_language_backs_off_to_character_grams(spark):
     rows = [(n, t, lang) for n in range(30) for t, lang in ((f"the thing is nothing {n}", "en"), (f"der schöne schein {n}", "de"))]
     frame = spark.createDataFrame(rows + [(99, None, "en"), (99, "no label", None)], SCHEMA + ", lang string")
