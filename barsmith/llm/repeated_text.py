@@ -7,7 +7,9 @@ equal bytes are repeats as they stand. The others meet if they agree on half a s
 left or right of the anchor; there the suffixes from the anchor on are sorted, and a stack
 scan over their common prefixes walks the interval tree from the leaves up. Where intervals
 merge, the members are compared with those whose text to the left is most alike: this gives
-each member its longest repeat at every depth, without comparing all pairs.
+each member its longest repeat at every depth, without comparing all pairs. Where very many
+suffixes meet, the strings around their anchors are counted by digest instead, so that no list
+grows with the corpus.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barsmith.llm.common import read_table
@@ -27,6 +29,8 @@ from barsmith.session import materialize
 GRAM = 24
 BLOCK = 1 << 22  # bytes of one text looked at together
 PLACE = np.uint64((1 << 23) - 1)  # low bits of a gram's hash, replaced by its place in the block
+GATHERED = 1000  # spans that share half a string and are compared in memory; more are counted
+ROWS = 50_000  # digests handed on together
 
 
 def gram_order(data: np.ndarray) -> np.ndarray:
@@ -128,16 +132,54 @@ def spans_of(docs: DataFrame, size: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInPandas(run, schema)
 
 
+def counted_repeats(texts: DataFrame, size: int) -> DataFrame:
+    """``doc_id, start, stop`` of repeats at the ``places`` whose half string has ``many`` spans.
+
+    Each string that holds the half string becomes a digest, and equal digests are counted.
+    """
+    half = size // 2
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        columns, rows = ["doc_id", "side", "anchor", "start", "string"], []
+        for batch in batches:
+            for doc_id, text, places in zip(batch["doc_id"], batch["text"], batch["places"]):
+                text = text.encode()
+                for p in places:
+                    if not p["many"]:
+                        continue
+                    side, anchor, first, last = p["side"], p["anchor"], p["first"], p["end"] - size
+                    if side:
+                        first = max(first, anchor + half - size)
+                    else:
+                        last = min(last, anchor - half)
+                    for start in range(first, last + 1):
+                        rows.append((doc_id, side, anchor, start, xxhash.xxh3_128_digest(text[start : start + size], side)))
+                    if len(rows) >= ROWS:
+                        yield pd.DataFrame(rows, columns=columns)
+                        rows = []
+        yield pd.DataFrame(rows, columns=columns)
+
+    texts = texts.where(F.exists("places", lambda p: p["many"]))
+    strings = texts.mapInPandas(run, "doc_id long, side int, anchor int, start int, string binary")
+    repeated = strings.groupBy("string").agg(F.count("*").alias("n")).where("n > 1")
+    # neighbouring starts become one range
+    place = F.row_number().over(Window.partitionBy("doc_id", "side", "anchor").orderBy("start"))
+    ranges = strings.join(repeated, "string", "left_semi").withColumn("run", F.col("start") - place)
+    ranges = ranges.groupBy("doc_id", "side", "anchor", "run").agg(F.min("start").alias("start"), F.max("start").alias("last"))
+    return ranges.select("doc_id", "start", (F.col("last") + size).alias("stop"))
+
+
 def partly_repeated(docs: DataFrame, classes: DataFrame, size: int) -> DataFrame:
     """``doc_id, start, stop`` of repeats within spans that occur once as a whole.
 
     ``classes`` has one span of each content. Those that agree with another one on half a
     string are read again and compared.
     """
-    keys = classes.select("*", F.explode(F.array("left", "right")).alias("key")).where("key <> 0")
+    keys = classes.select("*", F.posexplode(F.array("left", "right")).alias("side", "key")).where("key <> 0")
     shared = keys.groupBy("key").agg(F.count("*").alias("n"), F.min("copies").alias("fewest")).where("n > 1 and fewest = 1")
-    wanted = keys.join(shared.select("key"), "key").groupBy("doc_id").agg(
-        F.collect_list(F.struct("key", "first", "anchor", "end")).alias("places")
+    shared = materialize(shared.select("key", (F.col("n") > GATHERED).alias("many")), "shared-halves")
+    wanted = keys.join(shared, "key").groupBy("doc_id").agg(
+        F.collect_list(F.struct("key", "side", "many", "first", "anchor", "end")).alias("places")
     )
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -147,6 +189,7 @@ def partly_repeated(docs: DataFrame, classes: DataFrame, size: int) -> DataFrame
                 rows = [
                     (p["key"], doc_id, p["anchor"], text[p["first"] : p["anchor"]], text[p["anchor"] : p["end"]])
                     for p in places
+                    if not p["many"]
                 ]
                 yield pd.DataFrame(rows, columns=["key", "doc_id", "anchor", "before", "after"])
 
@@ -169,7 +212,8 @@ def partly_repeated(docs: DataFrame, classes: DataFrame, size: int) -> DataFrame
 
     texts = docs.select("doc_id", "text").join(wanted, "doc_id")
     around = texts.mapInPandas(cut, "key long, doc_id long, anchor int, before binary, after binary")
-    return around.repartition("key").sortWithinPartitions("key").mapInPandas(compare, "doc_id long, start int, stop int")
+    compared = around.repartition("key").sortWithinPartitions("key").mapInPandas(compare, "doc_id long, start int, stop int")
+    return compared if shared.where("many").isEmpty() else compared.union(counted_repeats(texts, size))
 
 
 def repeats(docs: DataFrame, size: int = 400) -> DataFrame:

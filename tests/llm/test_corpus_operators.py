@@ -143,8 +143,18 @@ def test_later_copies_of_passages_lose_their_lines(docs):
         assert found[doc_id] == (doc_id, len(gone), kept)
 
 
+@pytest.mark.parametrize("gathered", [1000, 2, 1])
 @pytest.mark.parametrize("size", [40, 61])
-def test_repeated_bytes_are_removed_exactly(docs, size):
+def test_repeated_bytes_are_removed_exactly(docs, monkeypatch, size, gathered):
+    """No more than ``gathered`` texts around one anchor are ever compared in memory."""
+    compare = repeated_text.shared_extents
+
+    def bounded(members, size):
+        assert len(members) <= gathered
+        return compare(members, size)
+
+    monkeypatch.setattr(repeated_text, "shared_extents", bounded)
+    monkeypatch.setattr(repeated_text, "GATHERED", gathered, raising=False)
     texts = {i: (t or "").encode() for i, t in made_up_texts()}
     seen = Counter(t[s : s + size] for t in texts.values() for s in range(len(t) - size + 1))
     found = repeated_text.without_repeats(docs, size).collect()
