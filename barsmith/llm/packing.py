@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import functools
 import os
-import re
 import struct
 import unicodedata
 import zlib
@@ -26,7 +25,6 @@ from tokenizers import Tokenizer
 
 from barsmith.llm.common import read_table
 
-SENTENCE = re.compile(r"(?<=[.!?]) |\n")
 # Pieces that the vocabulary's merges apply to: contractions, letters, single digits, other signs.
 PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 CACHED_WORDS, CACHED_PIECES = 400_000, 1_200_000  # about 250 MB for each Python worker
@@ -39,6 +37,15 @@ SCHEMA = (
 )
 
 
+def byte_letters() -> dict[int, int]:
+    """The letter that stands for each byte in the vocabulary: itself if printable, else one from 256 on."""
+    hidden = [b for b in range(256) if b < 33 or 126 < b < 161 or b == 173]
+    return {b: 256 + n for n, b in enumerate(hidden)}
+
+
+BYTE_LETTERS = byte_letters()
+
+
 def little_endian(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
@@ -64,25 +71,32 @@ class WordTokens(dict):
         if len(self.pieces) >= CACHED_PIECES:
             self.pieces.clear()
         if max(word, default="") < "ƀ":  # letters whose lower case does not depend on their neighbours
-            parts = []
-            for piece in PIECE.findall(unicodedata.normalize("NFC", word).lower()):
-                ids = self.pieces.get(piece)
-                if ids is None:
-                    # an ASCII piece stands for its own bytes, so the merges apply to it as it is
-                    ids = little_endian([t.id for t in self.merges.tokenize(piece)]) if piece.isascii() else self.encode(piece)
-                    self.pieces[piece] = ids
-                parts.append(ids)
-            ids = b"".join(parts)
+            lower = unicodedata.normalize("NFC", word).lower()
+            if lower.isalpha():
+                ids = self.piece(lower)
+            elif lower[:-1].isalpha() and lower[-1] in ".,;:!?":
+                ids = self.piece(lower[:-1]) + self.piece(lower[-1])
+            else:
+                ids = b"".join(map(self.piece, PIECE.findall(lower)))
         else:
             ids = self.encode(word)
         self[word] = ids
         return ids
 
+    def piece(self, piece: str) -> bytes:
+        ids = self.pieces.get(piece)
+        if ids is None:
+            letters = piece if piece.isascii() and piece.isprintable() else piece.encode().decode("latin-1").translate(BYTE_LETTERS)
+            ids = self.pieces[piece] = little_endian([t.id for t in self.merges.tokenize(letters)])
+        return ids
+
     def sentences(self, text: str) -> list[bytes]:
         """Ids of each sentence; a text that spells out special tokens is one piece."""
         if "<|" in text:
             return [self.encode(text)]
-        return [b"".join(map(self.__getitem__, s.split(" "))) for s in SENTENCE.split(text)]
+        for end in (". ", "! ", "? "):
+            text = text.replace(end, end[0] + "\n")
+        return [b"".join(map(self.__getitem__, s.split(" "))) for s in text.split("\n")]
 
 
 @functools.lru_cache(maxsize=1)
