@@ -388,6 +388,16 @@ FROM passing p LEFT JOIN j USING (provider, provider_symbol)
 GROUP BY p.provider, p.provider_symbol
 """
 
+SOURCE_DIFFERENCES_SQL = LOAD_CTES_SQL + _FILE_ROWS_SQL + """
+, curp AS (SELECT c.* FROM curated_bars c JOIN passing p USING (provider, provider_symbol))
+SELECT coalesce(f.provider, c.provider) AS provider, coalesce(f.provider_symbol, c.provider_symbol) AS provider_symbol,
+       coalesce(f.trading_date, c.trading_date) AS trading_date,
+       CASE WHEN c.row_hash IS NULL THEN 'file_only' WHEN f.file_hash IS NULL THEN 'curated_only' ELSE 'changed' END AS difference,
+       f.file_hash, c.row_hash AS curated_hash
+FROM frows f FULL OUTER JOIN curp c USING (provider, provider_symbol, trading_date)
+WHERE f.file_hash IS DISTINCT FROM c.row_hash
+"""
+
 REJECTED_ROWS_SQL = LOAD_CTES_SQL + """
 , reach AS (SELECT provider, provider_symbol FROM stage WHERE error_stage IS NULL OR error_stage IN ('bad_price', 'no_rows'))
 , cand AS (

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from barsmith.operators import backtest
 from barsmith.operators import indicators as ind
 from barsmith.operators.report import watchlist_report as _watchlist_report
+from barsmith.operators.watch_periods import watchlist_performance as _watchlist_performance
 from barsmith.operators.watchlist import active_rows
 from barsmith.sources.tables import read_table
 
@@ -116,3 +117,8 @@ def return_correlations(spark: SparkSession, base: str) -> DataFrame:
     from barsmith.operators.cross_section import return_correlations as op
 
     return op(_curated(spark, base), active_rows(read_table(spark, base, "watchlist")))
+
+
+def watchlist_performance(spark: SparkSession, base: str) -> DataFrame:
+    """Daily return and level of the watchlist, each symbol counted only while it was watched."""
+    return _watchlist_performance(_curated(spark, base), read_table(spark, base, "watchlist"))

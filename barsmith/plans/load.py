@@ -182,9 +182,9 @@ def run_load(
         work = store.work_path(f"merge-{R}")
         merged_df.write.mode("errorifexists").parquet(work)
         merged = spark.read.schema(merged_df.schema).parquet(work)
-        written = store.write_curated_years(merged.drop("action"), years)
+        written = store.write_years("curated_bars", merged.drop("action"), years)
         _halt("write_curated", halt_after, clock)
-        store.publish_curated_years(written, years)
+        store.publish_years("curated_bars", written, years)
         counts = L.merge_counts(merged)
     _halt("curated", halt_after, clock)
 

@@ -3,8 +3,8 @@
 Layout under one root folder (on shared storage):
 
 * ``raw_bars/`` and ``refused_lines/``, partitioned by ``run_id`` and only ever appended to;
-* ``curated_bars/``, one folder per merge with a partition for each trading year it
-  changed; a year's rows are those of its newest committed folder;
+* ``curated_bars/`` and ``price_periods/``, one folder per merge with a partition for each
+  trading year it changed; a year's rows are those of its newest committed folder;
 * small control tables (watchlist, load marks, staging, run logs) written as
   numbered versions ``<name>/v000001/``.
 
@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from barsmith.sources.tables import RUN_TABLES, SCHEMAS, empty_table, read_table
+from barsmith.sources.tables import RUN_TABLES, SCHEMAS, YEAR_TABLES, empty_table, read_table
 
 
 _COMMIT_SCHEMA = T.StructType(
@@ -47,8 +47,8 @@ class Store:
         # latest committed version per table; loaded from ``_commits`` once, then kept
         # current by this writer (one writer per store at a time)
         self._versions: dict[str, tuple[int, str]] | None = None
-        # curated folders in commit order, each with its years (none: an adopted flat table)
-        self._curated: list[tuple[str, list[int] | None]] = []
+        # folders of tables kept by year, in commit order, each with its years (none: an adopted flat table)
+        self._by_year: dict[str, list[tuple[str, list[int] | None]]] = {name: [] for name in YEAR_TABLES}
 
     # ---- paths
     def path(self, name: str) -> str:
@@ -71,8 +71,8 @@ class Store:
                 newest = F.max_by(F.struct("version", "path"), "version").alias("v")
                 rows = commits.groupBy("table_name").agg(newest).collect()
                 self._versions = {r["table_name"]: (r["v"]["version"], r["v"]["path"]) for r in rows}
-                curated = commits.where(F.col("table_name") == "curated_bars").orderBy("version").collect()
-                self._curated = [(r["path"], r["years"]) for r in curated]
+                for r in commits.where(F.col("table_name").isin(*YEAR_TABLES)).orderBy("version").collect():
+                    self._by_year[r["table_name"]].append((r["path"], r["years"]))
         return self._versions
 
     def _latest(self, name: str) -> tuple[int, str | None]:
@@ -84,8 +84,8 @@ class Store:
         commit = self.spark.createDataFrame([(name, version, path, now, years)], _COMMIT_SCHEMA)
         commit.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
         versions[name] = (version, path)
-        if name == "curated_bars":
-            self._curated.append((path, years))
+        if name in YEAR_TABLES:
+            self._by_year[name].append((path, years))
 
     def _has_files(self, path: str) -> bool:
         jvm = self.spark.sparkContext._jvm
@@ -96,8 +96,8 @@ class Store:
     # ---- reads
     def read(self, name: str) -> DataFrame:
         """Current contents of a table, always with its declared schema."""
-        if name == "curated_bars":
-            return self.read_curated_since(None)
+        if name in YEAR_TABLES:
+            return self._read_by_year(name, lambda _: True, None)
         _, path = self._latest(name)
         kept = self.spark.read.schema(SCHEMAS[name]).parquet(path) if path else empty_table(self.spark, name)
         if name in RUN_TABLES and self._has_files(self.path(name)):
@@ -105,8 +105,8 @@ class Store:
             return kept.unionByName(own) if path else own
         return kept
 
-    def _read_curated(self, wanted, dates: Column | None) -> DataFrame:
-        """Curated rows of the years that ``wanted`` accepts; ``dates`` says the same of a date.
+    def _read_by_year(self, name: str, wanted, dates: Column | None) -> DataFrame:
+        """Rows of the years that ``wanted`` accepts; ``dates`` says the same of a date.
 
         Only the newest folder of each year is opened. An adopted table holds the years
         that no merge has written yet.
@@ -114,31 +114,34 @@ class Store:
         self._load_commits()
         newest: dict[int, str] = {}
         flat = None
-        for path, years in self._curated:
+        for path, years in self._by_year[name]:
             if years is None:
                 flat = path
             newest.update({y: f"{path}/trading_year={y}" for y in years or ()})
-        schema = SCHEMAS["curated_bars"]
+        schema = SCHEMAS[name]
         paths = [path for year, path in sorted(newest.items()) if wanted(year)]
         parts = [self.spark.read.schema(schema).parquet(*paths)] if paths else []
         if flat:
             rest = self.spark.read.schema(schema).parquet(flat)
             rest = rest if dates is None else rest.where(dates)
             parts.append(rest.where(~F.year("trading_date").isin(list(newest))) if newest else rest)
-        return reduce(DataFrame.unionByName, parts) if parts else empty_table(self.spark, "curated_bars")
+        return reduce(DataFrame.unionByName, parts) if parts else empty_table(self.spark, name)
 
-    def read_curated_years(self, years: list[int]) -> DataFrame:
-        """Curated rows of the given trading years only."""
+    def read_years(self, name: str, years: list[int]) -> DataFrame:
+        """Rows of the given trading years only, of a table kept by year."""
         if not years:
-            return empty_table(self.spark, "curated_bars")
+            return empty_table(self.spark, name)
         span = F.col("trading_date").between(dt.date(min(years), 1, 1), dt.date(max(years), 12, 31))
-        return self._read_curated(set(years).__contains__, span & F.year("trading_date").isin(years))
+        return self._read_by_year(name, set(years).__contains__, span & F.year("trading_date").isin(years))
+
+    def read_curated_years(self, years: list[int]) -> DataFrame:
+        return self.read_years("curated_bars", years)
 
     def read_curated_since(self, year: int | None) -> DataFrame:
         """Curated rows of trading years from ``year`` on; all of them without a year."""
         if year is None:
-            return self._read_curated(lambda _: True, None)
-        return self._read_curated(lambda y: y >= year, F.col("trading_date") >= dt.date(year, 1, 1))
+            return self.read("curated_bars")
+        return self._read_by_year("curated_bars", lambda y: y >= year, F.col("trading_date") >= dt.date(year, 1, 1))
 
     def has(self, name: str) -> bool:
         return self._latest(name)[1] is not None or name in RUN_TABLES and self._has_files(self.path(name))
@@ -178,25 +181,25 @@ class Store:
         """Append to a table kept by run; each run's rows land in its own ``run_id`` partition."""
         rows.select(*SCHEMAS[name].fieldNames()).write.mode("append").partitionBy("run_id").parquet(self.path(name))
 
-    def write_curated_years(self, rows: DataFrame, years: list[int]) -> str:
+    def write_years(self, name: str, rows: DataFrame, years: list[int]) -> str:
         """Write the new rows of ``years`` (each has some) to a folder of their own; nothing is visible yet.
 
         Rows are dealt out by year and symbol, so a year's files follow its size, not the
         number of tasks.
         """
-        version, _ = self._latest("curated_bars")
-        path = f"{self.path('curated_bars')}/v{version + 1:06d}-{uuid.uuid4().hex[:6]}"
-        out = rows.select(*SCHEMAS["curated_bars"].fieldNames()).withColumn("trading_year", F.year("trading_date"))
+        version, _ = self._latest(name)
+        path = f"{self.path(name)}/v{version + 1:06d}-{uuid.uuid4().hex[:6]}"
+        out = rows.select(*SCHEMAS[name].fieldNames()).withColumn("trading_year", F.year("trading_date"))
         out = out.where(F.col("trading_year").isin(years)).hint("rebalance", "trading_year")
         out.sortWithinPartitions("trading_year", "provider", "provider_symbol", "trading_date").write.partitionBy(
             "trading_year"
         ).parquet(path)
         return path
 
-    def publish_curated_years(self, path: str, years: list[int]) -> None:
+    def publish_years(self, name: str, path: str, years: list[int]) -> None:
         """Make all years written to ``path`` current at once, by one commit row."""
-        version, _ = self._latest("curated_bars")
-        self._commit("curated_bars", version + 1, path, years)
+        version, _ = self._latest(name)
+        self._commit(name, version + 1, path, years)
 
     # ---- bootstrap
     def import_folder(self, base: str, names: tuple[str, ...]) -> None:

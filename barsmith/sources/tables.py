@@ -93,6 +93,13 @@ SCHEMAS: dict[str, T.StructType] = {
         ("raw_max_ingested_at", _TS),
         ("raw_row_count", _L),
     ),
+    "price_periods": _schema(
+        *BAR_FIELDS,
+        ("row_hash", _S),
+        ("valid_from", _TS),
+        ("valid_to", _TS),
+        ("last_seen", _TS),
+    ),
     "run_log": _schema(
         ("run_id", _S),
         ("started_at", _TS),
@@ -134,6 +141,9 @@ SCHEMAS: dict[str, T.StructType] = {
 # Tables with one partition per run, only ever appended to.
 RUN_TABLES = ("raw_bars", "refused_lines")
 
+# Tables with one partition per trading year, of which a merge replaces the years it changes.
+YEAR_TABLES = ("curated_bars", "price_periods")
+
 # Tables a data folder holds, each stored as ``<folder>/<name>.parquet``.
 INPUT_TABLES = (
     "quote_landings",

@@ -28,7 +28,7 @@ def test_curated_year_reads_open_only_their_years(spark, data_dir, scratch_dir):
     assert "ReadSchema: struct<provider:string,provider_symbol:string,trading_date:date>" in adopted
     before = sorted(map(tuple, store.read("curated_bars").select(*columns).collect()))
     for years in ([2025, 2026], [2026]):
-        store.publish_curated_years(store.write_curated_years(store.read_curated_years(years), years), years)
+        store.publish_years("curated_bars", store.write_years("curated_bars", store.read_curated_years(years), years), years)
     again = Store(spark, store.root)
     assert sorted(map(tuple, again.read("curated_bars").select(*columns).collect())) == before
     files = again.read_curated_years([2026]).inputFiles()
