@@ -122,3 +122,10 @@ def return_correlations(spark: SparkSession, base: str) -> DataFrame:
 def watchlist_performance(spark: SparkSession, base: str) -> DataFrame:
     """Daily return and level of the watchlist, each symbol counted only while it was watched."""
     return _watchlist_performance(_curated(spark, base), read_table(spark, base, "watchlist"))
+
+
+def volatility_regimes(spark: SparkSession, base: str) -> DataFrame:
+    """Calm and turbulent periods of every symbol's history."""
+    from barsmith.operators.regimes import volatility_regimes as op
+
+    return op(_curated(spark, base))

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsmith.operators import digest_tree, validity
+from barsmith.operators import digest_tree, restatements, validity
 from barsmith.operators.files import file_rows
 from barsmith.operators.loading import active_symbols
 from barsmith.session import materialize, new_work_dir
 from barsmith.sources.store import Store
 from barsmith.sources.tables import SYM, read_table
+from barsmith.streaming.landing_stream import accepted_rows
 
 
 def trading_years(rows: DataFrame) -> list[int]:
@@ -51,3 +52,10 @@ def source_differences(spark: SparkSession, folder: str) -> DataFrame:
     curated = read_table(spark, folder, "curated_bars")
     digests = digest_tree.month_digests(curated.join(symbols, SYM, "left_semi"))
     return digest_tree.differences(rows, digests, lambda years: curated.where(F.year("trading_date").isin(years)))
+
+
+def report_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """What each past download showed for its newest bar, and what the newest download says of that day."""
+    _, rows = accepted_rows(read_table(spark, folder, "quote_landings"), read_table(spark, folder, "quote_lines"))
+    rows = rows.select("landing_id", "provider", "file_name", "landed_at", "trading_date", "close")
+    return restatements.report_restatements(materialize(rows, "accepted-bars"))

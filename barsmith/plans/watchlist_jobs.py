@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from barsmith.operators import dashboard
 from barsmith.operators import watchlist as WL
 from barsmith.session import materialize, new_work_dir
 from barsmith.sources.store import Store
@@ -87,3 +88,11 @@ def download_manifest(spark: SparkSession, base: str) -> DataFrame:
 def symbol_identity_groups(spark: SparkSession, base: str) -> DataFrame:
     """Watchlist rows grouped into instruments linked by shared files and spellings."""
     return WL.identity_groups(spark, _t(spark, base, "watchlist"))
+
+
+def watchlist_dashboard(spark: SparkSession, base: str, pages: str | None = None) -> DataFrame:
+    """Figures and history of every active symbol; writes one chart page for each below ``pages``."""
+    names = ("watchlist", "curated_bars", "load_marks")
+    rows = materialize(dashboard.watchlist_dashboard(*[read_table(spark, base, name) for name in names]), "dashboard")
+    dashboard.write_pages(rows, pages or new_work_dir(spark, "dashboard-pages"))
+    return rows

@@ -27,7 +27,7 @@ def _cell(v):
         v = v.tz_convert("UTC").tz_localize(None) if v.tzinfo is not None else v
         return v.date().isoformat() if v == v.normalize() and v.hour == 0 else v.isoformat(sep=" ")
     if isinstance(v, dt.datetime):
-        return v.isoformat(sep=" ")
+        return _cell(pd.Timestamp(v))
     if isinstance(v, dt.date):
         return v.isoformat()
     if hasattr(v, "tolist") and not isinstance(v, (int, float, str)):
@@ -46,14 +46,18 @@ def rows_of(df: pd.DataFrame) -> list[tuple]:
     return sorted(out, key=lambda r: tuple("" if x is None else str(x) for x in r))
 
 
+def same_cell(x, y, rel: float) -> bool:
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(same_cell(a, b, rel) for a, b in zip(x, y))
+    if isinstance(x, float) and isinstance(y, float):
+        return x == y or abs(x - y) <= rel * max(1.0, abs(y))
+    return x == y
+
+
 def assert_same_rows(spark_df, expected: pd.DataFrame, rel: float = 1e-9) -> None:
     got = spark_df.toPandas()
     assert list(got.columns) == list(expected.columns)
     a, b = rows_of(got), rows_of(expected)
     assert len(a) == len(b), (len(a), len(b))
     for ra, rb in zip(a, b):
-        for x, y in zip(ra, rb):
-            if isinstance(x, float) and isinstance(y, float):
-                assert abs(x - y) <= rel * max(1.0, abs(y)), (ra, rb)
-            else:
-                assert x == y, (ra, rb)
+        assert all(same_cell(x, y, rel) for x, y in zip(ra, rb)), (ra, rb)

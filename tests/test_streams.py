@@ -12,6 +12,7 @@ from barsmith.plans import stream_jobs, watchlist_jobs
 from barsmith.sources.store import Store
 from barsmith.sources.tables import SCHEMAS
 from barsmith.streaming import landing_stream as LS
+from barsmith.streaming import silent_files
 
 from helpers import assert_same_rows, duck_result
 
@@ -104,3 +105,46 @@ def test_late_arrivals_and_restart(spark, scratch_dir):
     assert [(str(r["latest_date"]), r["latest_close"], r["landing_id"]) for r in latest] == [("2024-01-03", 1.7, 3)]
     rates = {r["window_start"]: (r["landings"], r["unusable"]) for r in LS.error_rate(again.verdicts()).collect()}
     assert rates[TS(2024, 1, 5, 20)] == (2, 1)
+
+
+def test_silent_files_match_batch_statement(spark, data_dir):
+    base = str(data_dir / "sf0.01")
+    assert_same_rows(stream_jobs.stream_silent_files(spark, base), duck_result(base, silent_files.SILENT_FILES_SQL), 0)
+
+
+def test_alarms_are_raised_once_and_closed(spark, scratch_dir, monkeypatch):
+    folder = scratch_dir / "land"
+    folder.mkdir()
+    listed = [("daybar", symbol, True, TS(2026, 1, 1), None, None) for symbol in ("AAA.US", "BBB.US")]
+    spark.createDataFrame(listed, SCHEMAS["watchlist"]).write.parquet(str(folder / "watchlist.parquet"))
+
+    def land(name, *rows):
+        frame = pd.DataFrame([(n, "daybar", f, at, 500) for n, f, at in rows], columns=SCHEMAS["quote_landings"].fieldNames())
+        frame["landed_at"] = frame["landed_at"].dt.tz_localize("UTC")
+        frame.to_parquet(folder / f"quote_landings-{name}.parquet", index=False, coerce_timestamps="us")
+
+    def run():
+        return silent_files.watch_files(spark, str(folder), str(scratch_dir / "out"))
+
+    land("a", (1, "aaa_us_d.csv", TS(2026, 1, 1)), (2, "bbb_us_d.csv", TS(2026, 1, 2)), (3, "other", TS(2026, 1, 8)))
+    assert run().alarms().count() == 0  # seven days are not yet over
+    land("b", (4, "other", TS(2026, 1, 20)))
+    write = silent_files.SilentFileWatch.write
+
+    def stop(self, name, rows, batch_id):
+        write(self, name, rows, batch_id)
+        if name == "events":
+            raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(silent_files.SilentFileWatch, "write", stop)
+        with pytest.raises(Exception, match="stopped"):
+            run()
+    run()
+    land("c", (5, "aaa_us_d.csv", TS(2026, 1, 19)))
+    run()
+    land("d", (6, "bbb_us_d.csv", TS(2026, 1, 8)), (7, "bbb_us_d.csv", TS(2026, 1, 14)))  # two late ones
+    watch = run()
+    events = sorted((r.batch_id, r.file_name[:3], r.event) for r in watch.events().collect())
+    assert events == [(1, "aaa", "raised"), (1, "bbb", "raised"), (2, "aaa", "resumed"), (3, "bbb", "withdrawn")]
+    assert [(r.file_name[:3], r.resumed_at) for r in watch.alarms().collect()] == [("aaa", TS(2026, 1, 19))]

@@ -82,3 +82,15 @@ def test_add_and_remove_batches(spark, data_dir, folder):
         if key in state:
             state[key].update(is_active=False, removed_at=NOW)
     same(result_state(watchlist_jobs.remove_symbols(spark, str(data_dir / folder))), state)
+
+
+def test_each_active_symbol_has_its_own_page(spark, data_dir, scratch_dir):
+    from barsmith.plans.watchlist_jobs import watchlist_dashboard
+
+    pages = scratch_dir / "pages"
+    rows = watchlist_dashboard(spark, str(data_dir / "sf0.01"), str(pages)).collect()
+    texts = [path.read_text() for path in pages.glob("provider=*/page=*/part-*")]
+    assert len(texts) == len(rows) > 0
+    for row in rows:
+        mine = [t for t in texts if f"<h1>{row.provider} {' '.join(row.provider_symbol.split())}" in " ".join(t.split())]
+        assert mine and any(str(row.latest_date or "-") in t and t.count("<polyline") == 3 for t in mine)
