@@ -20,6 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -132,6 +133,21 @@ def spans_of(docs: DataFrame, size: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInPandas(run, schema)
 
 
+def compressed(docs: DataFrame) -> DataFrame:
+    """``doc_id, packed``: whole texts as the joins carry them, a third smaller than a shuffle makes them by itself."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pack = zstandard.ZstdCompressor().compress
+        for batch in batches:
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "packed": [pack((text or "").encode()) for text in batch["text"]]})
+
+    return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, packed binary")
+
+
+def unpacked(texts: pd.Series) -> Iterator[bytes]:
+    return map(zstandard.ZstdDecompressor().decompress, texts)
+
+
 def counted_repeats(texts: DataFrame, size: int) -> DataFrame:
     """``doc_id, start, stop`` of repeats at the ``places`` whose half string has ``many`` spans.
 
@@ -142,8 +158,7 @@ def counted_repeats(texts: DataFrame, size: int) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         columns, rows = ["doc_id", "side", "anchor", "start", "string"], []
         for batch in batches:
-            for doc_id, text, places in zip(batch["doc_id"], batch["text"], batch["places"]):
-                text = text.encode()
+            for doc_id, text, places in zip(batch["doc_id"], unpacked(batch["packed"]), batch["places"]):
                 for p in places:
                     if not p["many"]:
                         continue
@@ -184,8 +199,7 @@ def partly_repeated(docs: DataFrame, classes: DataFrame, size: int) -> DataFrame
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for doc_id, text, places in zip(batch["doc_id"], batch["text"], batch["places"]):
-                text = text.encode()
+            for doc_id, text, places in zip(batch["doc_id"], unpacked(batch["packed"]), batch["places"]):
                 rows = [
                     (p["key"], doc_id, p["anchor"], text[p["first"] : p["anchor"]], text[p["anchor"] : p["end"]])
                     for p in places
@@ -210,7 +224,7 @@ def partly_repeated(docs: DataFrame, classes: DataFrame, size: int) -> DataFrame
             yield pd.DataFrame(rows, columns=["doc_id", "start", "stop"])
         yield pd.DataFrame(close(), columns=["doc_id", "start", "stop"])
 
-    texts = docs.select("doc_id", "text").join(wanted, "doc_id")
+    texts = compressed(docs).join(wanted, "doc_id")
     around = texts.mapInPandas(cut, "key long, doc_id long, anchor int, before binary, after binary")
     compared = around.repartition("key").sortWithinPartitions("key").mapInPandas(compare, "doc_id long, start int, stop int")
     return compared if shared.where("many").isEmpty() else compared.union(counted_repeats(texts, size))
@@ -241,8 +255,8 @@ def without_repeats(docs: DataFrame, size: int = 400) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for doc_id, text, ranges in zip(batch["doc_id"], batch["text"], batch["found"]):
-                text, kept, at, spans = (text or "").encode(), [], 0, 0
+            for doc_id, text, ranges in zip(batch["doc_id"], unpacked(batch["packed"]), batch["found"]):
+                kept, at, spans = [], 0, 0
                 for start, stop in sorted((r["start"], r["stop"]) for r in (ranges if ranges is not None else ())):
                     if start > at or not spans:
                         kept.append(text[at:start])
@@ -253,7 +267,7 @@ def without_repeats(docs: DataFrame, size: int = 400) -> DataFrame:
                 rows.append((doc_id, len(text), len(text) - len(kept), spans, kept))
             yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    joined = docs.select("doc_id", "text").join(found, "doc_id", "left")
+    joined = compressed(docs).join(found, "doc_id", "left")
     return joined.mapInPandas(run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
