@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsmith.llm.common import read_table, sample_of
+from barsmith.llm.common import read_table
 from barsmith.session import materialize
 
 WORD = re.compile(r"[^\W\d_]+")
@@ -82,14 +82,16 @@ class LanguageModel:
         return self.languages[best], float(odds[best] / odds.sum())
 
 
-def train(labelled: DataFrame, max_documents: int = 2000, max_entries: int = 60_000) -> LanguageModel:
+def train(labelled: DataFrame, per_language: int = 500) -> LanguageModel:
     """Fit a model on ``doc_id, text, lang`` rows; rows without a language are left out.
 
-    About ``max_documents`` whole documents are counted, and the ``max_entries`` most frequent
-    words and as many n-grams are kept, so neither the work nor the model grows with the corpus.
+    About ``per_language`` whole documents of each language are counted, all of a rare one, so
+    neither the work nor the model grows with the corpus. Words and n-grams met once are left out.
     """
     labelled = labelled.where("lang is not null and text is not null").select("doc_id", "text", "lang")
-    picked = sample_of(labelled, max_documents)
+    sizes = labelled.groupBy("lang").agg(F.count("*").alias("n"))
+    place = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 1) / float(1 << 63)  # from 0 to 1, also among copies
+    picked = labelled.join(F.broadcast(sizes), "lang").where(place * F.col("n") <= per_language)  # one row per language
     words = materialize(
         picked.select("lang", F.explode(F.split(F.lower("text"), WORD_SQL)).alias("entry"))
         .where("entry <> ''")
@@ -106,11 +108,11 @@ def train(labelled: DataFrame, max_documents: int = 2000, max_entries: int = 60_
     parts = words.select("lang", "n", F.explode(F.concat(*[grams(n) for n in GRAMS])).alias("entry"))
     parts = parts.groupBy("lang", "entry").agg(F.sum("n").alias("n"))
 
-    def most_frequent(counts: DataFrame) -> DataFrame:
-        top = counts.groupBy("entry").agg(F.sum("n").alias("all")).where("all > 1")
-        return counts.join(top.orderBy(F.desc("all"), "entry").limit(max_entries), "entry").select("lang", "entry", "n")
+    def repeated(counts: DataFrame) -> DataFrame:
+        often = counts.groupBy("entry").agg(F.sum("n").alias("all")).where("all > 1")
+        return counts.join(often, "entry").select("lang", "entry", "n")
 
-    table = most_frequent(words).toPandas(), most_frequent(parts).toPandas()
+    table = repeated(words).toPandas(), repeated(parts).toPandas()
     languages = sorted(set(table[0]["lang"]) | set(table[1]["lang"]))
     entries: list[str] = []
     logs: list[np.ndarray] = [np.zeros((0, len(languages)), dtype=np.float32)]

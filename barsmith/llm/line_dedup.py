@@ -23,6 +23,11 @@ def lines_of(text: Column) -> Column:
     return F.split(text, "\n")
 
 
+def name_of(*parts: Column) -> Column:
+    """A name of 128 bits, so that different text shares none at any size: two hashes with different seeds."""
+    return F.struct(F.xxhash64(*parts).alias("a"), F.xxhash64(F.lit(1), *parts).alias("b"))
+
+
 def line_runs(docs: DataFrame, min_words: int) -> DataFrame:
     """Shortest runs of at least ``min_words`` words from and up to each line.
 
@@ -32,7 +37,7 @@ def line_runs(docs: DataFrame, min_words: int) -> DataFrame:
     lines = docs.select("doc_id", F.posexplode(lines_of(F.col("text"))).alias("line", "content")).select(
         "doc_id",
         "line",
-        F.xxhash64(F.btrim("content")).alias("name0"),
+        name_of(F.btrim("content")).alias("name0"),
         F.size(F.array_remove(F.split("content", r"\s+"), "")).cast("long").alias("words"),
     )
     lines = lines.where("words > 0")
@@ -42,7 +47,7 @@ def line_runs(docs: DataFrame, min_words: int) -> DataFrame:
     levels = max(1, min_words.bit_length())
     for k in range(1, levels):  # a run of min_words words has at most min_words lines with a word
         half = F.lead(f"name{k - 1}", 1 << (k - 1)).over(order)
-        lines = lines.withColumn(f"name{k}", F.xxhash64(f"name{k - 1}", half))
+        lines = lines.withColumn(f"name{k}", name_of(F.col(f"name{k - 1}"), half))
     ends = [F.lag(f"name{k}", (1 << k) - 1).over(order).alias(f"end{k}") for k in range(levels)]
     lines = lines.select("*", *ends)
 

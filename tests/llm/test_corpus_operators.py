@@ -8,6 +8,7 @@ from itertools import combinations
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 from barsmith.llm import (
     chat_format,
     decontamination,
@@ -244,6 +245,14 @@ def test_html_teasers_beside_the_article_are_left_out():
     assert found.split("\n") == ["Title"] + ["Long text, with signs, and so on; it goes on, and on."] * 2
 
 
+def test_lines_with_colliding_hashes_stay(spark, monkeypatch):
+    """One of the two hashes in a name is made the same for all lines."""
+    monkeypatch.setattr(line_dedup, "name_of", lambda *parts: F.struct(F.lit(0).alias("a"), F.xxhash64(*parts).alias("b")))
+    texts = [(n, f"line {n} of some words\nand another one {n}") for n in range(20)] + [(20, "line 3 of some words\nand another one 3")]
+    left = rows_of(line_dedup.without_repeated_lines(spark.createDataFrame(texts, SCHEMA), 5).select("doc_id", "n_removed"))
+    assert {doc: n for doc, (_, n) in left.items()} == {n: 2 * (n == 20) for n in range(21)}
+
+
 def test_language_backs_off_to_character_grams(spark):
     rows = [(n, t, lang) for n in range(30) for t, lang in ((f"the thing is nothing {n}", "en"), (f"der schöne schein {n}", "de"))]
     frame = spark.createDataFrame(rows + [(99, None, "en"), (99, "no label", None)], SCHEMA + ", lang string")
@@ -260,6 +269,18 @@ def test_unlabelled_documents_stay(spark):
     assert {i: r[1] for i, r in found.items()} == {1: None, 2: None, 3: "und", 4: "und", 5: "und"}
 
 
+def test_rare_language_is_learned(spark):
+    draw = random.Random(8)
+    sounds = {"a": ["ka", "ro", "mi"], "b": ["pel", "dus", "ent"], "rare": ["qua", "zyx", "oo"]}  # made-up languages
+
+    def text(lang):
+        return " ".join("".join(draw.choices(sounds[lang], k=draw.randint(1, 3))) for _ in range(12))
+
+    rows = [(n, text(lang), lang) for n, lang in enumerate(["a"] * 3000 + ["b"] * 3000 + ["rare"] * 20)]
+    model = language_id.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"), per_language=30)
+    assert [model.predict(text(lang))[0] for lang in sounds for _ in range(20)] == [lang for lang in sounds for _ in range(20)]
+
+
 def test_language_on_documents_kept_from_training(spark, data_dir):
     folder = str(data_dir / "sf0.01")
     found = language_id.document_languages(spark, folder).where("held_out").join(language_id.read_table(spark, folder, "documents"), "doc_id")
