@@ -24,25 +24,27 @@ def lines_of(text: Column) -> Column:
 
 
 def name_of(*parts: Column) -> Column:
-    """A name of 128 bits, so that different text shares none at any size: two hashes with different seeds."""
-    return F.struct(F.xxhash64(*parts).alias("a"), F.xxhash64(F.lit(1), *parts).alias("b"))
+    return F.xxhash64(*parts)
 
 
 def line_runs(docs: DataFrame, min_words: int) -> DataFrame:
     """Shortest runs of at least ``min_words`` words from and up to each line.
 
-    ``doc_id, first, last, run``: line numbers of the run's ends and its identity. Lines
-    without a word carry no text and are passed over.
+    ``doc_id, first, last, run``: line numbers of the run's ends and its identity. At any size
+    different runs have different ones: besides names of 64 bits it holds the sum of a second hash
+    of the lines. Lines without a word carry no text and are passed over.
     """
     lines = docs.select("doc_id", F.posexplode(lines_of(F.col("text"))).alias("line", "content")).select(
         "doc_id",
         "line",
         name_of(F.btrim("content")).alias("name0"),
+        F.shiftrightunsigned(F.xxhash64(F.lit(1), F.btrim("content")), 28).alias("mark"),  # sums of 100 million fit
         F.size(F.array_remove(F.split("content", r"\s+"), "")).cast("long").alias("words"),
     )
     lines = lines.where("words > 0")
     order = Window.partitionBy("doc_id").orderBy("line")
-    lines = lines.withColumn("upto", F.sum("words").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
+    lines = lines.withColumns({"upto": F.sum("words").over(so_far), "marks": F.sum("mark").over(so_far)})
     lines = lines.withColumn("nth", F.row_number().over(order)).withColumn("from", F.col("upto") - F.col("words"))
     levels = max(1, min_words.bit_length())
     for k in range(1, levels):  # a run of min_words words has at most min_words lines with a word
@@ -52,7 +54,8 @@ def line_runs(docs: DataFrame, min_words: int) -> DataFrame:
     lines = lines.select("*", *ends)
 
     heads, tails = (F.array(*[F.col(f"{side}{k}") for k in range(levels)]) for side in ("name", "end"))
-    here = F.struct("line", "nth", "from", "upto", heads.alias("heads"), tails.alias("tails"))
+    below = (F.col("marks") - F.col("mark")).alias("below")
+    here = F.struct("line", "nth", "from", "upto", below, "marks", heads.alias("heads"), tails.alias("tails"))
     lines = lines.select("doc_id", "from", "upto", here.alias("here"))
     reach = min_words - 1
     ahead = Window.partitionBy("doc_id").orderBy("from").rangeBetween(0, reach)
@@ -67,7 +70,10 @@ def line_runs(docs: DataFrame, min_words: int) -> DataFrame:
         F.col("a.line").alias("first"),
         F.col("b.line").alias("last"),
         F.struct(
-            length.alias("length"), F.get("a.heads", level).alias("head"), F.get("b.tails", level).alias("tail")
+            length.alias("length"),
+            F.get("a.heads", level).alias("head"),
+            F.get("b.tails", level).alias("tail"),
+            (F.col("b.marks") - F.col("a.below")).alias("sum"),
         ).alias("run"),
     )
 

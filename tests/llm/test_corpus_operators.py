@@ -8,7 +8,6 @@ from itertools import combinations
 
 import duckdb
 import pytest
-from pyspark.sql import functions as F
 from barsmith.llm import (
     chat_format,
     decontamination,
@@ -21,6 +20,7 @@ from barsmith.llm import (
     repeated_text,
     simhash_dedup,
 )
+from pyspark.sql import functions as F
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -246,8 +246,8 @@ def test_html_teasers_beside_the_article_are_left_out():
 
 
 def test_lines_with_colliding_hashes_stay(spark, monkeypatch):
-    """One of the two hashes in a name is made the same for all lines."""
-    monkeypatch.setattr(line_dedup, "name_of", lambda *parts: F.struct(F.lit(0).alias("a"), F.xxhash64(*parts).alias("b")))
+    """The names of all runs are made the same."""
+    monkeypatch.setattr(line_dedup, "name_of", lambda *parts: F.lit(0).cast("long"))
     texts = [(n, f"line {n} of some words\nand another one {n}") for n in range(20)] + [(20, "line 3 of some words\nand another one 3")]
     left = rows_of(line_dedup.without_repeated_lines(spark.createDataFrame(texts, SCHEMA), 5).select("doc_id", "n_removed"))
     assert {doc: n for doc, (_, n) in left.items()} == {n: 2 * (n == 20) for n in range(21)}
