@@ -143,6 +143,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
             yield pd.DataFrame(
                 {"doc_id": batch["doc_id"], "lang_pred": [f[0] for f in found], "score": [f[1] for f in found]}
             )
+        shared.value.forget()  # the worker may wait for later stages, which need the memory
 
     return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, lang_pred string, score double")
 
