@@ -197,6 +197,18 @@ def staging_rows(raw_of_run: DataFrame, now: dt.datetime) -> DataFrame:
     return stage_latest(raw_of_run).withColumn("ingested_at", F.lit(now).cast("timestamp"))
 
 
+def current_staging(staged: DataFrame, symbol_log: DataFrame) -> DataFrame:
+    """Each symbol's staging rows as its last rebuild left them, from the rows staged by all runs.
+
+    A run that fails over a symbol's prices, or finds no rows for it, leaves that symbol without staging rows.
+    """
+    emptied = F.split("error_message", ":").getItem(0).isin("bad_price", "no_rows")
+    cleared = symbol_log.where(emptied).groupBy(*SYM).agg(F.max("ended_at").alias("cleared_at"))
+    last = staged.groupBy(*SYM).agg(F.max(F.struct("ingested_at", "run_id")).alias("last"))
+    current = last.join(cleared, SYM, "left").where(F.col("cleared_at").isNull() | (F.col("last.ingested_at") > F.col("cleared_at")))
+    return staged.join(current.select(*SYM, F.col("last.run_id").alias("run_id")), [*SYM, "run_id"], "left_semi")
+
+
 def merge_curated(curated: DataFrame, staging: DataFrame, run_id: str) -> DataFrame:
     """Upsert staged bars into curated bars with hash-based revision tracking.
 

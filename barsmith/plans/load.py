@@ -104,10 +104,9 @@ def run_load(
         raise NoActiveSymbols("no active symbols in the watchlist")
 
     run_log = store.read("run_log")
-    sym_log = store.read("run_symbol_log")
     prior = run_log.where(F.col("run_id") == R).select("ended_at").collect()
     resuming = bool(prior) and prior[0]["ended_at"] is None
-    log_r = sym_log.where(F.col("run_id") == R)
+    log_r = store.read_run("run_symbol_log", R)
 
     windows = L.load_windows(active, store.read("load_marks"), params.as_of, params.overlap_days)
     if params.since:
@@ -129,9 +128,8 @@ def run_load(
     # 1. opening log rows
     if not prior:
         n_active = todo.count()
-        start = spark.createDataFrame(
-            [(R, None, None, "partial", n_active, 0, 0)], SCHEMAS["run_log"]
-        ).withColumn("started_at", now)
+        first = (F.lit(R), now, F.lit(None), F.lit("partial"), F.lit(n_active), F.lit(0), F.lit(0))
+        start = spark.range(0, 1, 1, 1).select(*[v.cast(f.dataType).alias(f.name) for v, f in zip(first, SCHEMAS["run_log"])])
         store.replace("run_log", run_log.unionByName(start))
     new_rows = todo.join(log_r.select(*SYM), SYM, "left_anti").select(
         F.lit(R).alias("run_id"), *SYM, F.lit("partial").alias("status"), "date_from", "date_to",
@@ -139,7 +137,7 @@ def run_load(
         F.lit(None).cast("string").alias("error_message"), now.alias("started_at"),
         F.lit(None).cast("timestamp").alias("ended_at"),
     )
-    store.replace("run_symbol_log", sym_log.unionByName(new_rows))
+    log_r = store.replace_run("run_symbol_log", R, log_r.unionByName(new_rows))
     _halt("open_logs", halt_after, clock)
 
     # 2. validate files and pick rows
@@ -168,8 +166,8 @@ def run_load(
     raw_counts = raw_r.join(todo.select(*SYM), SYM, "left_semi").groupBy(*SYM).agg(F.count(F.lit(1)).alias("raw_n"))
     staged = materialize(L.staging_rows(raw_r.join(ok, SYM, "left_semi"), params.now.replace(tzinfo=None)), f"load-{R}-staged")
     rebuilt = outcomes.where(F.col("error_stage").isNull() | F.col("error_stage").isin("bad_price", "no_rows")).select(*SYM)
-    old_stg = store.read("staging_bars").join(rebuilt, SYM, "left_anti")
-    store.replace("staging_bars", old_stg.unionByName(staged.select(*SCHEMAS["staging_bars"].fieldNames())))
+    earlier = store.read_run("staging_bars", R).join(rebuilt, SYM, "left_anti")  # of a stopped run's first part
+    store.replace_run("staging_bars", R, earlier.unionByName(staged.select(*SCHEMAS["staging_bars"].fieldNames())))
     _halt("staging", halt_after, clock)
 
     # 4. curated: merge only the trading years present in staging
@@ -230,11 +228,8 @@ def run_load(
         *[F.when(failed, 0).otherwise(F.coalesce(c, F.lit(0))).cast("long").alias(f"f_{c}") for c in ("ins", "upd", "same")],
         F.when(failed, F.concat_ws(": ", "error_stage", _message("error_stage"))).alias("f_err"),
     )
-    log_now = store.read("run_symbol_log")
-    mine = (F.col("run_id") == R)
-    jl = log_now.join(fin, SYM, "left")
-    hit = mine & F.col("f_status").isNotNull()
-    closed = jl.select(
+    hit = F.col("f_status").isNotNull()
+    closed = log_r.join(fin, SYM, "left").select(
         "run_id", *SYM,
         F.when(hit, F.col("f_status")).otherwise(F.col("status")).alias("status"),
         F.when(hit, F.col("f_from")).otherwise(F.col("date_from")).alias("date_from"),
@@ -246,8 +241,8 @@ def run_load(
         "started_at",
         F.when(hit, now).otherwise(F.col("ended_at")).alias("ended_at"),
     )
-    log_final = store.replace("run_symbol_log", closed)
-    totals = log_final.where(F.col("run_id") == R).agg(
+    log_final = store.replace_run("run_symbol_log", R, closed)
+    totals = log_final.agg(
         F.count_if(F.col("status") == "success").alias("ok_n"), F.count_if(F.col("status") == "failed").alias("bad_n")
     ).collect()[0]
     ok_n, bad_n = F.lit(totals["ok_n"]).cast("long"), F.lit(totals["bad_n"]).cast("long")
@@ -264,7 +259,7 @@ def run_load(
     store.replace("run_log", rl)
     _halt("close_logs", halt_after, clock)
 
-    result = symbol_results(store.read("run_symbol_log"), active, R)
+    result = symbol_results(log_final, active, R)
     return LoadResult(symbols=result, merged=merged, store=store)
 
 

@@ -5,8 +5,10 @@ Layout under one root folder (on shared storage):
 * ``raw_bars/`` and ``refused_lines/``, partitioned by ``run_id`` and only ever appended to;
 * ``curated_bars/`` and ``price_periods/``, one folder per merge with a partition for each
   trading year it changed; a year's rows are those of its newest committed folder;
-* small control tables (watchlist, load marks, staging, run logs) written as
-  numbered versions ``<name>/v000001/``.
+* ``staging_bars/`` and ``run_symbol_log/``, of which a run replaces its own part only, and tables
+  that streams keep by a hash of their key; a part's rows are those of its newest committed folder;
+* small control tables (watchlist, load marks, run log) written as numbered versions
+  ``<name>/v000001/``.
 
 A version becomes visible only when a row for it is appended to ``_commits``, after its
 data is complete; all years of a merge share one row. A writer that stops midway leaves
@@ -26,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from barsmith.sources.tables import RUN_TABLES, SCHEMAS, YEAR_TABLES, empty_table, read_table
+from barsmith.sources.tables import RUN_PART_TABLES, RUN_TABLES, SCHEMAS, YEAR_TABLES, empty_table, read_table
 
 
 _COMMIT_SCHEMA = T.StructType(
@@ -36,6 +38,7 @@ _COMMIT_SCHEMA = T.StructType(
         T.StructField("path", T.StringType()),
         T.StructField("committed_at", T.TimestampType()),
         T.StructField("years", T.ArrayType(T.IntegerType())),
+        T.StructField("parts", T.MapType(T.StringType(), T.StringType())),
     ]
 )
 
@@ -49,6 +52,8 @@ class Store:
         self._versions: dict[str, tuple[int, str]] | None = None
         # folders of tables kept by year, in commit order, each with its years (none: an adopted flat table)
         self._by_year: dict[str, list[tuple[str, list[int] | None]]] = {name: [] for name in YEAR_TABLES}
+        # newest folder of each part (empty text: no rows), for tables replaced part by part
+        self._parts: dict[str, dict[str, str]] = {}
 
     # ---- paths
     def path(self, name: str) -> str:
@@ -73,19 +78,32 @@ class Store:
                 self._versions = {r["table_name"]: (r["v"]["version"], r["v"]["path"]) for r in rows}
                 for r in commits.where(F.col("table_name").isin(*YEAR_TABLES)).orderBy("version").collect():
                     self._by_year[r["table_name"]].append((r["path"], r["years"]))
+                for r in commits.where(F.col("parts").isNotNull()).orderBy("version").collect():
+                    self._parts.setdefault(r["table_name"], {}).update(r["parts"])
         return self._versions
 
     def _latest(self, name: str) -> tuple[int, str | None]:
         return self._load_commits().get(name, (0, None))
 
-    def _commit(self, name: str, version: int, path: str, years: list[int] | None = None) -> None:
+    def _commit(
+        self, name: str, version: int, path: str, years: list[int] | None = None, parts: dict[str, str] | None = None
+    ) -> None:
         versions = self._load_commits()
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        commit = self.spark.createDataFrame([(name, version, path, now, years)], _COMMIT_SCHEMA)
-        commit.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
+        # literals, so that the row is written without a Python worker
+        values = (
+            F.lit(name),
+            F.lit(version),
+            F.lit(path),
+            F.lit(dt.datetime.now(dt.timezone.utc)),
+            F.array(*map(F.lit, years)) if years is not None else F.lit(None),
+            F.create_map(*[F.lit(x) for item in parts.items() for x in item]) if parts is not None else F.lit(None),
+        )
+        row = [value.cast(field.dataType).alias(field.name) for value, field in zip(values, _COMMIT_SCHEMA)]
+        self.spark.range(0, 1, 1, 1).select(*row).write.mode("append").parquet(f"{self.root}/_commits")
         versions[name] = (version, path)
         if name in YEAR_TABLES:
             self._by_year[name].append((path, years))
+        self._parts.setdefault(name, {}).update(parts or {})
 
     def _has_files(self, path: str) -> bool:
         jvm = self.spark.sparkContext._jvm
@@ -98,6 +116,9 @@ class Store:
         """Current contents of a table, always with its declared schema."""
         if name in YEAR_TABLES:
             return self._read_by_year(name, lambda _: True, None)
+        if name in RUN_PART_TABLES:
+            own = self.read_parts(name, SCHEMAS[name])
+            return own.unionByName(self._adopted(name).where(~F.col("run_id").isin(list(self._parts.get(name, ())))))
         _, path = self._latest(name)
         kept = self.spark.read.schema(SCHEMAS[name]).parquet(path) if path else empty_table(self.spark, name)
         if name in RUN_TABLES and self._has_files(self.path(name)):
@@ -143,6 +164,25 @@ class Store:
             return self.read("curated_bars")
         return self._read_by_year("curated_bars", lambda y: y >= year, F.col("trading_date") >= dt.date(year, 1, 1))
 
+    def read_run(self, name: str, run_id: str) -> DataFrame:
+        """One run's rows of a table that is replaced run by run."""
+        self._load_commits()
+        if run_id in self._parts.get(name, ()):
+            return self.read_parts(name, SCHEMAS[name], [run_id])
+        return self._adopted(name).where(F.col("run_id") == run_id)
+
+    def _adopted(self, name: str) -> DataFrame:
+        """Rows of the flat export that a table replaced run by run started from, without repeated rows."""
+        flat = self._load_commits().get(f"{name}/adopted")
+        return self.spark.read.schema(SCHEMAS[name]).parquet(flat[1]).dropDuplicates() if flat else empty_table(self.spark, name)
+
+    def read_parts(self, name: str, schema: T.StructType, only: list[str] | None = None) -> DataFrame:
+        """Newest rows of the parts in ``only``, or of all parts."""
+        self._load_commits()
+        newest = self._parts.get(name, {})
+        paths = sorted(path for part, path in newest.items() if path and (only is None or part in only))
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
     def has(self, name: str) -> bool:
         return self._latest(name)[1] is not None or name in RUN_TABLES and self._has_files(self.path(name))
 
@@ -155,6 +195,25 @@ class Store:
         self._commit(name, version + 1, path)
         return self.spark.read.schema(SCHEMAS[name]).parquet(path)
 
+    def replace_run(self, name: str, run_id: str, rows: DataFrame) -> DataFrame:
+        """Replace one run's rows and leave those of all other runs where they are; returns them re-read."""
+        version, _ = self._latest(name)
+        path = f"{self.path(name)}/v{version + 1:06d}-{uuid.uuid4().hex[:6]}"
+        rows.select(*SCHEMAS[name].fieldNames()).write.parquet(path)
+        self._commit(name, version + 1, path, parts={run_id: path})
+        return self.spark.read.schema(SCHEMAS[name]).parquet(path)
+
+    def replace_parts(self, name: str, rows: DataFrame, part: Column, replaced: list[int]) -> None:
+        """Replace the parts numbered in ``replaced``, all at once; ``part`` numbers a row's part.
+
+        A replaced part without rows becomes empty.
+        """
+        version, _ = self._latest(name)
+        path = f"{self.path(name)}/v{version + 1:06d}-{uuid.uuid4().hex[:6]}"
+        rows.withColumn("part", part).hint("rebalance", "part").write.partitionBy("part").parquet(path)
+        folders = {n: f"{path}/part={n}" for n in replaced}
+        self._commit(name, version + 1, path, parts={str(n): f if self._has_files(f) else "" for n, f in folders.items()})
+
     def write_extra(self, name: str, df: DataFrame, tag: int | str = "") -> DataFrame:
         """Write a new committed version of a table outside the standard set (its own schema)."""
         version, _ = self._latest(name)
@@ -206,9 +265,13 @@ class Store:
         """Start from a flat export (``<base>/<name>.parquet``), read in place.
 
         Control tables are small and may repeat whole rows, so those are copied once without
-        the repeats; keyed upserts then see one row per key.
+        the repeats; keyed upserts then see one row per key. The symbol log grows with every
+        run and is read in place too, since a run writes only its own part.
         """
         for name in names:
+            if name in RUN_PART_TABLES:
+                self._commit(f"{name}/adopted", 1, f"{base}/{name}.parquet")
+                continue
             if name in ("raw_bars", "curated_bars"):
                 self._commit(name, 1, f"{base}/{name}.parquet")
             else:

@@ -141,6 +141,9 @@ SCHEMAS: dict[str, T.StructType] = {
 # Tables with one partition per run, only ever appended to.
 RUN_TABLES = ("raw_bars", "refused_lines")
 
+# Tables of which a run replaces its own rows.
+RUN_PART_TABLES = ("staging_bars", "run_symbol_log")
+
 # Tables with one partition per trading year, of which a merge replaces the years it changes.
 YEAR_TABLES = ("curated_bars", "price_periods")
 
