@@ -310,8 +310,10 @@ def calendar_fill(curated: DataFrame) -> DataFrame:
 def top_movers(curated: DataFrame, active: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` biggest gainers and losers among active symbols on the newest date."""
     cand = curated.select(*SYM, "trading_date", "close").join(active.select(*SYM).distinct(), SYM, "left_semi")
-    rets = with_daily_returns(cand)
     newest = cand.agg(F.max("trading_date").alias("d"))
+    # only each symbol's last two bars are shuffled: tasks drop the older ones first
+    place = F.row_number().over(Window.partitionBy(*SYM).orderBy(F.col("trading_date").desc()))
+    rets = with_daily_returns(cand.withColumn("place", place).where("place <= 2"))
     day = rets.join(newest, rets.trading_date == newest.d).where(F.col("daily_return").isNotNull())
     cols = [*SYM, "trading_date", "daily_return"]
     # a distributed top-k (TakeOrderedAndProject): each task keeps k rows, then they merge
