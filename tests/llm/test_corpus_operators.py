@@ -245,6 +245,27 @@ def test_html_teasers_beside_the_article_are_left_out():
     assert found.split("\n") == ["Title"] + ["Long text, with signs, and so on; it goes on, and on."] * 2
 
 
+@pytest.mark.parametrize("name", ["user-replies", "zq17"])
+def test_html_replies_below_the_article_go_whatever_their_name(name):
+    """The replies are made up for the test."""
+    text = "<p>Long text, with signs, and so on; it goes on, and on.</p>" * 3
+    replies = f"<div class='{name}'><h3>Two replies</h3><div class='r'><p>Nice, very nice.</p></div><div class='r'><p>Agreed.</p></div></div>"
+    end = "<div class='end'><p>To conclude, this part is as long, and has as many signs.</p></div><ul><li>One</li></ul>"
+    want = ["Long text, with signs, and so on; it goes on, and on."] * 3
+    assert html_text.main_text(f"<article>{text}{replies}</article>").split("\n") == want
+    assert html_text.main_text(f"<article><div class='body'>{text}</div>{replies}</article>").split("\n") == want
+    assert html_text.main_text(f"<article>{text}{end}</article>").split("\n")[3:] == [
+        "To conclude, this part is as long, and has as many signs.", "One"
+    ]
+
+
+def test_html_unclosed_elements_stay_cheap():
+    """Each of the elements lies in all before it, so storing whole paths would take 20,000 times 20,000 names."""
+    blocks, _, _ = html_text.text_blocks("".join(f"<div class='ad x'>text {n}, more" for n in range(20_000)))
+    assert len(blocks) == 20_000 and {type(block.path) for block in blocks} == {int}
+    assert len(html_text.main_text("".join(f"<div>text {n}, more" for n in range(20_000))).split("\n")) == 20_000
+
+
 def test_lines_with_colliding_hashes_stay(spark, monkeypatch):
     """The names of all runs are made the same."""
     monkeypatch.setattr(line_dedup, "name_of", lambda *parts: F.lit(0).cast("long"))
