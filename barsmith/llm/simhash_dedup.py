@@ -73,7 +73,8 @@ def close_pairs(prints: DataFrame, max_bits: int = 3) -> DataFrame:
     left = index.where("whole or not set").select("key", "whole", F.col("fp").alias("a"))
     right = index.where("whole or set").select("key", F.col("fp").alias("b"))
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits
-    return left.join(right, "key").where(near & (~F.col("whole") | (F.col("a") < F.col("b")))).select("a", "b")
+    # both sides hold dozens of rows per fingerprint, which size estimates overlook: never broadcast them
+    return left.hint("merge").join(right, "key").where(near & (~F.col("whole") | (F.col("a") < F.col("b")))).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:

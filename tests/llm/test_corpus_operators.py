@@ -80,6 +80,13 @@ def test_three_differing_bits_are_found_wherever_they_lie(spark, bits):
     assert [set(r) for r in simhash_dedup.close_pairs(frame).collect()][:1] == [{base, other}]
 
 
+def test_pair_search_is_not_broadcast(spark):
+    """Its sides look as small as the fingerprints, but hold dozens of rows for each."""
+    pairs = simhash_dedup.close_pairs(spark.range(1000).select(F.xxhash64("id").alias("fp")))
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_contamination_counts_every_matched_word(spark, docs):
     texts = [t for t in made_up_texts() if t[0] != 206]  # a dozen words fit nearly anywhere in so long a text
     docs = docs.where("doc_id <> 206")
