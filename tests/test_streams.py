@@ -26,6 +26,19 @@ def test_stream_matches_batch_statement(spark, data_dir, name):
     assert_same_rows(getattr(stream_jobs, name)(spark, base), duck_result(base, LS.STREAM_SQL[name]), 0)
 
 
+def in_folders(spark, base, folder, *names):
+    """A copy of some tables, each a folder of several files as Spark writes it."""
+    for name in names:
+        spark.read.parquet(f"{base}/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+def test_error_rate_of_a_table_in_several_files(spark, data_dir, scratch_dir):
+    base = str(data_dir / "sf0.001")
+    folder = in_folders(spark, base, scratch_dir, "quote_landings", "quote_lines")
+    assert_same_rows(stream_jobs.stream_error_rate(spark, folder), duck_result(base, LS.STREAM_SQL["stream_error_rate"]), 0)
+
+
 def test_request_stream_equals_ordered_replay(spark, data_dir):
     base = str(data_dir / "odd")
     a = sorted(map(tuple, stream_jobs.stream_request_apply(spark, base).collect()))
