@@ -39,6 +39,12 @@ def test_error_rate_of_a_table_in_several_files(spark, data_dir, scratch_dir):
     assert_same_rows(stream_jobs.stream_error_rate(spark, folder), duck_result(base, LS.STREAM_SQL["stream_error_rate"]), 0)
 
 
+def test_raw_ingest_of_a_table_in_several_files(spark, data_dir, scratch_dir):
+    base = str(data_dir / "sf0.001")
+    folder = in_folders(spark, base, scratch_dir, "quote_landings", "quote_lines")
+    assert_same_rows(stream_jobs.stream_raw_ingest(spark, folder), duck_result(base, LS.STREAM_SQL["stream_raw_ingest"]), 0)
+
+
 def test_request_stream_equals_ordered_replay(spark, data_dir):
     base = str(data_dir / "odd")
     a = sorted(map(tuple, stream_jobs.stream_request_apply(spark, base).collect()))
