@@ -167,3 +167,9 @@ def test_alarms_are_raised_once_and_closed(spark, scratch_dir, monkeypatch):
     events = sorted((r.batch_id, r.file_name[:3], r.event) for r in watch.events().collect())
     assert events == [(1, "aaa", "raised"), (1, "bbb", "raised"), (2, "aaa", "resumed"), (3, "bbb", "withdrawn")]
     assert [(r.file_name[:3], r.resumed_at) for r in watch.alarms().collect()] == [("aaa", TS(2026, 1, 19))]
+
+
+def test_silent_files_of_a_table_in_several_files(spark, data_dir, scratch_dir):
+    base = str(data_dir / "sf0.01")
+    folder = in_folders(spark, base, scratch_dir, "quote_landings", "watchlist")
+    assert_same_rows(stream_jobs.stream_silent_files(spark, folder), duck_result(base, silent_files.SILENT_FILES_SQL), 0)
