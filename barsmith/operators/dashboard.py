@@ -61,10 +61,16 @@ def polyline(values: Column, low: Column, high: Column, colour: str) -> Column:
     return F.concat(F.lit('<polyline fill="none" stroke="'), F.lit(colour), F.lit('" points="'), F.array_join(points, " "), F.lit('"/>'))
 
 
-def chart_page() -> Column:
-    """The HTML page of a dashboard row: its figures as a table and its history as a chart."""
+def with_bounds(dashboard: DataFrame) -> DataFrame:
+    """Add ``low`` and ``high``, the chart's bounds: columns, so that they are not sought again for each point."""
     finite = F.filter("chart_closes", lambda v: F.abs(v) < float("inf"))
-    low, high = F.coalesce(F.array_min(finite), F.lit(0.0)), F.coalesce(F.array_max(finite), F.lit(1.0))
+    return dashboard.withColumns(
+        {"low": F.coalesce(F.array_min(finite), F.lit(0.0)), "high": F.coalesce(F.array_max(finite), F.lit(1.0))}
+    )
+
+
+def chart_page() -> Column:
+    """The HTML page of a dashboard row with bounds: its figures as a table and its history as a chart."""
     cells = {
         "Date": F.col("latest_date").cast("string"),
         "Close": two_decimals("latest_close"),
@@ -86,7 +92,7 @@ def chart_page() -> Column:
         F.lit("</h1><table>"),
         *table,
         F.lit(f'</table><p>Close, 20-bar and 50-bar average</p><svg width="{WIDTH}" height="{HEIGHT}">'),
-        *[polyline(F.col(name), low, high, colour) for name, colour in LINES.items()],
+        *[polyline(F.col(name), F.col("low"), F.col("high"), colour) for name, colour in LINES.items()],
         F.lit("</svg><p>"),
         dates,
         F.lit("</p></body></html>"),
@@ -99,7 +105,7 @@ def write_pages(dashboard: DataFrame, folder: str) -> None:
     The digest keeps spellings apart that a file system might take for one.
     """
     spelled = F.concat(F.url_encode("provider_symbol"), F.lit("-"), F.substring(F.sha2("provider_symbol", 256), 1, 8))
-    pages = dashboard.select("provider", spelled.alias("page"), F.regexp_replace(chart_page(), r"\s+", " ").alias("html"))
+    pages = with_bounds(dashboard).select("provider", spelled.alias("page"), F.regexp_replace(chart_page(), r"\s+", " ").alias("html"))
     pages.write.partitionBy("provider", "page").text(folder)
 
 

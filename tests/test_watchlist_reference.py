@@ -5,6 +5,7 @@ import datetime as dt
 import pandas as pd
 import pytest
 
+from barsmith.operators import dashboard
 from barsmith.plans import watchlist_jobs
 
 NOW = pd.Timestamp(dt.datetime(2026, 12, 31, 21, 30))
@@ -94,3 +95,9 @@ def test_each_active_symbol_has_its_own_page(spark, data_dir, scratch_dir):
     for row in rows:
         mine = [t for t in texts if f"<h1>{row.provider} {' '.join(row.provider_symbol.split())}" in " ".join(t.split())]
         assert mine and any(str(row.latest_date or "-") in t and t.count("<polyline") == 3 for t in mine)
+
+
+def test_chart_bounds_are_sought_once_for_each_page(spark, data_dir):
+    rows = watchlist_jobs.watchlist_dashboard(spark, str(data_dir / "sf0.001"))
+    plan = dashboard.with_bounds(rows).select(dashboard.chart_page())._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("array_min(") == 1
