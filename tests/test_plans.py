@@ -1,6 +1,6 @@
 """Physical-plan properties the jobs rely on for scale."""
 
-from barsmith.plans import analytics
+from barsmith.plans import analytics, file_jobs
 from barsmith.sources.store import Store
 
 
@@ -34,3 +34,8 @@ def test_curated_year_reads_open_only_their_years(spark, data_dir, scratch_dir):
     files = again.read_curated_years([2026]).inputFiles()
     assert {f.split("/")[-2] for f in files if "trading_year" in f} == {"trading_year=2026"}
     assert len({f.split("/")[-3] for f in files if "trading_year" in f}) == 1
+
+
+def test_first_appearance_of_a_bar_needs_no_sorted_aggregate(spark, data_dir):
+    plan = plan_text(file_jobs.landing_latency(spark, str(data_dir / "sf0.001")))
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
