@@ -39,3 +39,12 @@ def test_curated_year_reads_open_only_their_years(spark, data_dir, scratch_dir):
 def test_first_appearance_of_a_bar_needs_no_sorted_aggregate(spark, data_dir):
     plan = plan_text(file_jobs.landing_latency(spark, str(data_dir / "sf0.001")))
     assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+def test_tasks_get_little_of_the_price_lines(spark, data_dir):
+    """Lines take far more memory than their files do, so Spark's default sizes are too large for them."""
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "128m")
+    file_jobs.archive_landings(spark, str(data_dir / "sf0.001"))
+    assert spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "8m"
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "16m"
