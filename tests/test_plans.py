@@ -1,7 +1,13 @@
 """Physical-plan properties the jobs rely on for scale."""
 
-from barsmith.plans import analytics, file_jobs
+import datetime as dt
+
+from barsmith.operators import files
+from barsmith.plans import analytics
+from barsmith.session import prepare
 from barsmith.sources.store import Store
+from barsmith.sources.tables import SCHEMAS
+from barsmith.streaming.landing_stream import accepted_rows
 
 
 def plan_text(df) -> str:
@@ -36,15 +42,36 @@ def test_curated_year_reads_open_only_their_years(spark, data_dir, scratch_dir):
     assert len({f.split("/")[-3] for f in files if "trading_year" in f}) == 1
 
 
-def test_first_appearance_of_a_bar_needs_no_sorted_aggregate(spark, data_dir):
-    plan = plan_text(file_jobs.landing_latency(spark, str(data_dir / "sf0.001")))
+def one_download(spark):
+    """A made-up landing and its lines."""
+    landing = [(1, "daybar", "aaa_us_d.csv", dt.datetime(2024, 1, 3, 20), 50)]
+    lines = [(1, "aaa_us_d.csv", 1, "Date,Open,High,Low,Close,Volume"), (1, "aaa_us_d.csv", 2, "2024-01-02,1,2,1,1.5,10")]
+    return spark.createDataFrame(landing, SCHEMAS["quote_landings"]), spark.createDataFrame(lines, SCHEMAS["quote_lines"])
+
+
+def test_first_appearance_of_a_bar_needs_no_sorted_aggregate(spark):
+    plan = plan_text(files.landing_latency(*one_download(spark)))
     assert "HashAggregate" in plan and "SortAggregate" not in plan
 
 
-def test_tasks_get_little_of_the_price_lines(spark, data_dir):
+def test_tasks_get_little_of_the_price_lines(spark):
     """Lines take far more memory than their files do, so Spark's default sizes are too large for them."""
     spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "128m")
-    file_jobs.archive_landings(spark, str(data_dir / "sf0.001"))
+    prepare(spark)
     assert spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "8m"
     assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "16m"
+
+
+def test_accepted_prices_need_no_sorted_aggregate(spark):
+    rows = accepted_rows(*one_download(spark))[1].select("landing_id", "trading_date", "close")
+    plan = plan_text(rows)
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
+    assert [r["close"] for r in rows.collect()] == [1.5]
+
+
+def test_version_history_shuffles_lines_once(spark):
+    history = files.version_history(*one_download(spark))
+    shuffles = [line for line in plan_text(history).splitlines() if "Exchange hashpartitioning" in line and "trading_date" in line]
+    assert len(shuffles) == 1
+    assert [(r["version_no"], r["line"]) for r in history.collect()] == [(1, "2024-01-02,1,2,1,1.5,10")]

@@ -26,23 +26,31 @@ def test_stream_matches_batch_statement(spark, data_dir, name):
     assert_same_rows(getattr(stream_jobs, name)(spark, base), duck_result(base, LS.STREAM_SQL[name]), 0)
 
 
-def in_folders(spark, base, folder, *names):
-    """A copy of some tables, each a folder of several files as Spark writes it."""
-    for name in names:
-        spark.read.parquet(f"{base}/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
+def in_folders(spark, folder):
+    """Made-up tables, each a folder of several files as Spark writes it."""
+    landings = [
+        (1, "daybar", "aaa_us_d.csv", TS(2024, 1, 3, 20), 500),
+        (2, "daybar", "bbb_us_d.csv", TS(2024, 1, 3, 20), 0),
+        (3, "daybar", "other", TS(2024, 1, 20), 500),
+    ]
+    tables = {
+        "quote_landings": landings,
+        "quote_lines": [(1, "aaa_us_d.csv", n + 1, text) for n, text in enumerate([HEADER, "2024-01-02,1,2,1,1.5,10"])],
+        "watchlist": [("daybar", "AAA.US", True, TS(2023, 1, 1), None, None)],
+    }
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, SCHEMAS[name]).repartition(2).write.parquet(f"{folder}/{name}.parquet")
     return str(folder)
 
 
-def test_error_rate_of_a_table_in_several_files(spark, data_dir, scratch_dir):
-    base = str(data_dir / "sf0.001")
-    folder = in_folders(spark, base, scratch_dir, "quote_landings", "quote_lines")
-    assert_same_rows(stream_jobs.stream_error_rate(spark, folder), duck_result(base, LS.STREAM_SQL["stream_error_rate"]), 0)
+def test_error_rate_of_a_table_in_several_files(spark, scratch_dir):
+    rows = stream_jobs.stream_error_rate(spark, in_folders(spark, scratch_dir)).collect()
+    assert sorted(map(tuple, rows)) == [(TS(2024, 1, 3, 20), 2, 1, 1), (TS(2024, 1, 20), 1, 0, 1)]
 
 
-def test_raw_ingest_of_a_table_in_several_files(spark, data_dir, scratch_dir):
-    base = str(data_dir / "sf0.001")
-    folder = in_folders(spark, base, scratch_dir, "quote_landings", "quote_lines")
-    assert_same_rows(stream_jobs.stream_raw_ingest(spark, folder), duck_result(base, LS.STREAM_SQL["stream_raw_ingest"]), 0)
+def test_raw_ingest_of_a_table_in_several_files(spark, scratch_dir):
+    rows = stream_jobs.stream_raw_ingest(spark, in_folders(spark, scratch_dir)).collect()
+    assert list(map(tuple, rows)) == [(1, "daybar", "aaa_us_d.csv", dt.date(2024, 1, 2), 1.0, 2.0, 1.0, 1.5, 10.0)]
 
 
 def test_request_stream_equals_ordered_replay(spark, data_dir):
@@ -169,7 +177,6 @@ def test_alarms_are_raised_once_and_closed(spark, scratch_dir, monkeypatch):
     assert [(r.file_name[:3], r.resumed_at) for r in watch.alarms().collect()] == [("aaa", TS(2026, 1, 19))]
 
 
-def test_silent_files_of_a_table_in_several_files(spark, data_dir, scratch_dir):
-    base = str(data_dir / "sf0.01")
-    folder = in_folders(spark, base, scratch_dir, "quote_landings", "watchlist")
-    assert_same_rows(stream_jobs.stream_silent_files(spark, folder), duck_result(base, silent_files.SILENT_FILES_SQL), 0)
+def test_silent_files_of_a_table_in_several_files(spark, scratch_dir):
+    rows = stream_jobs.stream_silent_files(spark, in_folders(spark, scratch_dir)).collect()
+    assert list(map(tuple, rows)) == [("daybar", "aaa_us_d.csv", TS(2024, 1, 3, 20), TS(2024, 1, 10, 20), None)]

@@ -97,7 +97,13 @@ def test_each_active_symbol_has_its_own_page(spark, data_dir, scratch_dir):
         assert mine and any(str(row.latest_date or "-") in t and t.count("<polyline") == 3 for t in mine)
 
 
-def test_chart_bounds_are_sought_once_for_each_page(spark, data_dir):
-    rows = watchlist_jobs.watchlist_dashboard(spark, str(data_dir / "sf0.001"))
-    plan = dashboard.with_bounds(rows).select(dashboard.chart_page())._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("array_min(") == 1
+def test_chart_bounds_are_sought_once_for_each_page(spark):
+    closes = [1.0, 2.0, 1.5]
+    row = ("daybar", "AAA.US", None, 1.5, None, None, None, None, [NOW.date()] * 3, closes, closes, closes)
+    schema = (
+        "provider string, provider_symbol string, latest_date date, latest_close double, ret_pct double, vol_pct double, load_status string, "
+        "last_success_date date, chart_dates array<date>, chart_closes array<double>, chart_sma_20 array<double>, chart_sma_50 array<double>"
+    )
+    page = dashboard.with_bounds(spark.createDataFrame([row], schema)).select(dashboard.chart_page())
+    assert page._jdf.queryExecution().optimizedPlan().toString().count("array_min(") == 1
+    assert 'points="0.0,320.0 480.0,0.0 960.0,160.0"' in page.first()[0]
