@@ -5,10 +5,15 @@ Symbols, prices and notes are made up for the tests.
 
 import datetime as dt
 import math
+import tracemalloc
 
+import numpy as np
+import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from barsmith.functions.text import file_name_for, parse_date_text, parse_measure_text, row_hash, two_decimals
+from barsmith.operators import cross_section
 from barsmith.operators import indicators as ind
 from barsmith.operators import loading as L
 from barsmith.operators import watchlist as WL
@@ -188,3 +193,39 @@ def test_load_window_overlap(spark):
         SCHEMAS["load_marks"])
     w = {r["provider_symbol"]: str(r["date_from"]) for r in L.load_windows(active, marks, dt.date(2024, 1, 17)).collect()}
     assert w == {"A": "2024-01-05", "B": "1899-12-22", "C": "1900-01-01"}
+
+
+def test_correlations_hold_few_dates_at_a_time():
+    symbols, returns = np.arange(64), np.linspace(-0.1, 0.1, 64)
+
+    def peak(batches):
+        rows = ({name: [column] * 500 for name, column in zip(("li", "ri", "lj", "rj"), (symbols, returns) * 2)} for _ in range(batches))
+        tracemalloc.start()
+        sums = cross_section.common_sums(map(pd.DataFrame, rows), 64)
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert (sums[0] == 500 * batches).all()
+        return most
+
+    assert peak(40) < 1.5 * peak(4)
+
+
+def test_correlations_of_groups_read_in_several_batches(spark):
+    closes = np.random.default_rng(5).uniform(10, 20, (5, 120))
+    days = [dt.date(2024, 1, 1) + dt.timedelta(n) for n in range(120)]
+    rows = [("demo", f"S{k}", day, float(c)) for k in range(5) for day, c in zip(days[10 * k :], closes[k, 10 * k :])]
+    bars = spark.createDataFrame(rows, "provider string, provider_symbol string, trading_date date, close double")
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, 7)
+    try:
+        got = cross_section.return_correlations(bars, bars, block=2).collect()
+    finally:
+        spark.conf.set(size, before)
+    assert len(got) == 10
+    for r in got:
+        a, b = int(r["a_symbol"][1]), int(r["b_symbol"][1])
+        since = 10 * max(a, b)
+        one, two = (closes[k, since + 1 :] / closes[k, since:-1] - 1 for k in (a, b))
+        assert a < b and r["n_common"] == len(one)
+        assert r["correlation"] == pytest.approx(np.corrcoef(one, two)[0, 1], abs=1e-9)
